@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections import Counter
 
@@ -56,3 +58,11 @@ def assert_same_rows(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, check_colu
         only_a = list((a - b).items())[:5]
         only_b = list((b - a).items())[:5]
         raise AssertionError(f"rows differ\nspark only: {only_a}\nduckdb only: {only_b}")
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text that ``df.explain(mode)`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
