@@ -43,7 +43,7 @@ def silver_orders_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_orders_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver as the original notebook leaves it: no join keys, no delivery days, text times."""
+    """Silver in its legacy layout: no join keys, no delivery days, text timestamps."""
     return read_parquet_dataset(spark, write_silver_from_tables(spark, tables_dir, compat=True))
 
 

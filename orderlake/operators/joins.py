@@ -39,26 +39,32 @@ SALT = "_salt"
 MARK = "_matched"
 
 
-def bounded_broadcasts(sides: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
-    """Mark each side for broadcast if it has at most ``max_rows`` rows.
+def bounded_counts(sides: dict[str, tuple[DataFrame, int]]) -> dict[str, int]:
+    """Row counts capped per side: ``min(rows, cap + 1)`` for each ``(df, cap)``.
 
-    One job counts at most ``max_rows + 1`` rows of every side, so the check costs no more
-    than reading that many rows per side, however large the side is.
+    One job reads at most ``cap + 1`` rows of every side, so proving that a side is small
+    costs no more than reading that many rows, however large the side is.
     """
     if not sides:
         return {}
     names = list(sides)
     probes = [
-        sides[name].limit(max_rows + 1).select(F.lit(i).alias("side")) for i, name in enumerate(names)
+        sides[name][0].limit(sides[name][1] + 1).select(F.lit(i).alias("side")) for i, name in enumerate(names)
     ]
-    counts = {
-        row["side"]: row["n"]
-        for row in reduce(DataFrame.unionAll, probes).groupBy("side").agg(F.count("*").alias("n")).collect()
-    }
-    return {
-        name: F.broadcast(sides[name]) if counts.get(i, 0) <= max_rows else sides[name]
-        for i, name in enumerate(names)
-    }
+    counted = reduce(DataFrame.unionAll, probes).groupBy("side").agg(F.count("*").alias("n")).collect()
+    found = {row["side"]: row["n"] for row in counted}
+    return {name: found.get(i, 0) for i, name in enumerate(names)}
+
+
+def broadcast_if_bounded(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
+    """``df`` hinted for broadcast when its (capped) row count is within ``max_rows``."""
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def bounded_broadcasts(sides: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
+    """Mark each side for broadcast if it has at most ``max_rows`` rows (one small job)."""
+    counts = bounded_counts({name: (df, max_rows) for name, df in sides.items()})
+    return {name: broadcast_if_bounded(df, counts[name], max_rows) for name, df in sides.items()}
 
 
 def detect_hot_keys(

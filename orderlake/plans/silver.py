@@ -32,7 +32,13 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import timestamps as ts
 from orderlake.operators.columns import drop_if_present
-from orderlake.operators.joins import add_salt, bounded_broadcasts, detect_hot_keys, fanout_left_join
+from orderlake.operators.joins import (
+    add_salt,
+    bounded_counts,
+    broadcast_if_bounded,
+    detect_hot_keys,
+    fanout_left_join,
+)
 from orderlake.sources.tables import SourceTables
 
 ORDER_COLUMNS = [
@@ -73,7 +79,7 @@ STAGE_COLUMNS = {
     "translations": TRANSLATION_COLUMNS,
 }
 
-#: The keys that the reference notebook's expression joins leave twice and then lose.
+#: The join keys, which the legacy layout does not keep.
 JOIN_KEYS = ["order_id", "customer_id", "product_id", "seller_id"]
 
 
@@ -123,16 +129,23 @@ def _join_chain(t: SourceTables, upto: str, orders: DataFrame, opts: JoinOptions
         "sellers": t.sellers,
         "translations": translation_lookup(t.translations),
     }
-    lookups = bounded_broadcasts({k: v for k, v in lookups.items() if k in stages}, opts.lookup_broadcast_rows)
+    lookups = {k: v for k, v in lookups.items() if k in stages}
+    rights = [t.payments] + ([t.order_lines] if "lines" in stages else []) if "payments" in stages else []
+
+    # One small job proves which lookups are small enough to broadcast and whether the
+    # fan-out sides are large enough for any order to reach the hot-key threshold.
+    probes = {k: (v, opts.lookup_broadcast_rows) for k, v in lookups.items()}
+    if opts.detect_hot_keys:
+        probes.update({f"fanout{i}": (r, opts.hot_key_rows) for i, r in enumerate(rights)})
+    counts = bounded_counts(probes)
+    lookups = {k: broadcast_if_bounded(v, counts[k], opts.lookup_broadcast_rows) for k, v in lookups.items()}
 
     left = orders.join(lookups["customers"], "customer_id", "left")
     if "payments" not in stages:
         return left
 
-    payments, lines = t.payments, t.order_lines
-    rights = [payments] + ([lines] if "lines" in stages else [])
     hot = [[] for _ in rights]
-    if opts.detect_hot_keys:
+    if opts.detect_hot_keys and any(counts[f"fanout{i}"] >= opts.hot_key_rows for i in range(len(rights))):
         hot = detect_hot_keys(
             rights,
             "order_id",
@@ -172,9 +185,10 @@ def build_silver(t: SourceTables, compat: bool = False, opts: JoinOptions | None
     Default: parsed timestamps (NULL where the text is not a valid timestamp), the
     delivery metric ``time_taken_to_deliver``, and one copy of each join key.
 
-    ``compat=True`` gives the table as the original notebook leaves it: timestamps as
-    ``yyyy-MM-dd HH:mm:ss`` text, no delivery metric, and the four join keys dropped
-    (its expression joins repeat them and the clean-up removes every repeated name).
+    ``compat=True`` gives the legacy layout that existing readers of silver expect:
+    timestamps as ``yyyy-MM-dd HH:mm:ss`` text, no delivery metric, and the four join
+    keys dropped (joins written with expressions repeat them, and a clean-up that drops
+    every repeated name removes both copies).
     Both modes have the same rows.
     """
     opts = opts or JoinOptions()

@@ -93,7 +93,7 @@ SILVER_ORDERS_SQL = _silver_sql()
 #: Silver rows whose status is exactly 'delivered'.
 DELIVERED_ORDER_ROWS_SQL = _silver_sql("WHERE o.order_status = 'delivered'")
 
-#: The silver table as the original notebook leaves it.
+#: The silver table in its legacy layout.
 SILVER_ORDERS_COMPAT_SQL = f"""
 WITH s AS ({SILVER_ORDERS_SQL})
 SELECT order_status,

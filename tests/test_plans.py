@@ -39,3 +39,17 @@ def test_fanout_joins_share_one_partitioning(spark):
     # join reuses the first one's partitioning instead of shuffling its input again.
     shuffles = re.findall(r"hashpartitioning\(([a-z_]+)#", plan)
     assert shuffles.count("order_id") == 3
+
+
+def test_silver_with_spread_orders_matches_sql(spark):
+    from compare import assert_same_rows, duck_connection
+    from orderlake.jobs_sql import SOURCE_TABLES
+    from orderlake.plans.silver_sql import SILVER_ORDERS_SQL
+
+    folder = tables_dir("sf0.01")
+    # Thresholds low enough that every order with three or more payments or lines is
+    # treated as hot and spread over three cells per side.
+    opts = JoinOptions(hot_key_rows=3, hot_key_sample=1.0, hot_key_buckets=3)
+    silver = build_silver(load_source_tables(spark, folder), opts=opts)
+    assert "_cell" in plan_text(silver, mode="simple")
+    assert_same_rows(silver.toPandas(), duck_connection(folder, SOURCE_TABLES).sql(SILVER_ORDERS_SQL).df())
