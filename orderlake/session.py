@@ -8,12 +8,13 @@ left join are split.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from orderlake import paths
+
 #: Settings every job relies on. ``apply_settings`` sets them on an existing session.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -83,6 +84,5 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run of a job."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=False)
+    paths.make_dirs(spark, path)
     return path
