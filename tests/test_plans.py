@@ -53,3 +53,26 @@ def test_silver_with_spread_orders_matches_sql(spark):
     silver = build_silver(load_source_tables(spark, folder), opts=opts)
     assert "_cell" in plan_text(silver, mode="simple")
     assert_same_rows(silver.toPandas(), duck_connection(folder, SOURCE_TABLES).sql(SILVER_ORDERS_SQL).df())
+
+
+def test_view_counts_read_one_column_and_push_the_filter(spark):
+    from orderlake.plans import gold
+
+    silver_path = jobs.write_silver_from_tables(spark, tables_dir("sf0.001"))
+    gold.define_views(spark, silver_path)
+    total = gold.row_count(spark, gold.ALL_ROWS_VIEW).first().row_count
+    delivered = gold.row_count(spark, gold.ALL_ROWS_VIEW, "order_status = 'delivered'")
+    assert total == spark.read.parquet(silver_path).count()
+    assert delivered.first().row_count == spark.table(gold.DELIVERED_VIEW).count()
+    plan = plan_text(delivered)
+    assert "ReadSchema: struct<order_status:string>" in plan
+    assert "EqualTo(order_status,delivered)" in plan
+
+
+def test_repeatable_preview_is_a_top_n(spark):
+    from orderlake.plans import gold
+
+    silver = spark.read.parquet(jobs.write_silver_from_tables(spark, tables_dir("sf0.001")))
+    ordered = gold.preview(silver, 100, ["order_id", "payment_sequential", "order_item_id"])
+    assert "TakeOrderedAndProject" in plan_text(ordered, mode="simple")
+    assert ordered.count() == 100
