@@ -3,7 +3,7 @@
 Three tools, used by the silver build:
 
 ``bounded_broadcasts``
-    Broadcast a lookup side only after proving, with one small job, that it holds at most
+    Broadcast a lookup side only after proving, with a bounded take, that it holds at most
     a given number of rows. Larger sides fall back to a shuffle join; with adaptive
     execution on, a hot key on the preserved (left) side of that join is split at run time.
 
@@ -28,6 +28,7 @@ Three tools, used by the silver build:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,21 +40,24 @@ SALT = "_salt"
 MARK = "_matched"
 
 
-def bounded_counts(sides: dict[str, tuple[DataFrame, int]]) -> dict[str, int]:
-    """Row counts capped per side: ``min(rows, cap + 1)`` for each ``(df, cap)``.
+def capped_count(df: DataFrame, cap: int) -> int:
+    """``min(rows, cap + 1)``, reading no more than needed to find ``cap + 1`` rows.
 
-    One job reads at most ``cap + 1`` rows of every side, so proving that a side is small
-    costs no more than reading that many rows, however large the side is.
+    ``limit(...).collect()`` runs as an incremental take: Spark scans one partition,
+    then progressively more, and stops as soon as enough rows are found. A large side is
+    therefore proven large after reading a few partitions, and a small one is counted
+    whole. Only a constant column is returned, at most ``cap + 1`` values.
     """
+    return len(df.select(F.lit(1).alias("one")).limit(cap + 1).collect())
+
+
+def bounded_counts(sides: dict[str, tuple[DataFrame, int]]) -> dict[str, int]:
+    """``capped_count`` of each ``(df, cap)`` side, the probes running concurrently."""
     if not sides:
         return {}
-    names = list(sides)
-    probes = [
-        sides[name][0].limit(sides[name][1] + 1).select(F.lit(i).alias("side")) for i, name in enumerate(names)
-    ]
-    counted = reduce(DataFrame.unionAll, probes).groupBy("side").agg(F.count("*").alias("n")).collect()
-    found = {row["side"]: row["n"] for row in counted}
-    return {name: found.get(i, 0) for i, name in enumerate(names)}
+    with ThreadPoolExecutor(max_workers=min(8, len(sides))) as pool:
+        futures = {name: pool.submit(capped_count, df, cap) for name, (df, cap) in sides.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def broadcast_if_bounded(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
@@ -62,7 +66,7 @@ def broadcast_if_bounded(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
 
 
 def bounded_broadcasts(sides: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
-    """Mark each side for broadcast if it has at most ``max_rows`` rows (one small job)."""
+    """Mark each side for broadcast if it has at most ``max_rows`` rows."""
     counts = bounded_counts({name: (df, max_rows) for name, df in sides.items()})
     return {name: broadcast_if_bounded(df, counts[name], max_rows) for name, df in sides.items()}
 

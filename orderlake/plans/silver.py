@@ -102,7 +102,7 @@ class JoinOptions:
     """Tuning of the silver joins. Defaults suit a cluster; none changes the result.
 
     lookup_broadcast_rows: customers, products, sellers and translations are broadcast
-        when they hold at most this many rows (checked by one bounded count job).
+        when they hold at most this many rows (checked by a bounded take).
     hot_key_rows: an order with at least this many payment or line rows (estimated from
         a sample) is spread over ``hot_key_buckets`` tasks per side.
     detect_hot_keys: set False to skip the sampling job (and the spreading).
@@ -132,7 +132,7 @@ def _join_chain(t: SourceTables, upto: str, orders: DataFrame, opts: JoinOptions
     lookups = {k: v for k, v in lookups.items() if k in stages}
     rights = [t.payments] + ([t.order_lines] if "lines" in stages else []) if "payments" in stages else []
 
-    # One small job proves which lookups are small enough to broadcast and whether the
+    # Bounded takes prove which lookups are small enough to broadcast and whether the
     # fan-out sides are large enough for any order to reach the hot-key threshold.
     probes = {k: (v, opts.lookup_broadcast_rows) for k, v in lookups.items()}
     if opts.detect_hot_keys:
