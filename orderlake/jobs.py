@@ -16,7 +16,7 @@ from orderlake import session as sess
 from orderlake.functions import timestamps as ts
 from orderlake.functions.status import is_delivered
 from orderlake.operators.columns import drop_repeated_columns
-from orderlake.plans import gold, reports
+from orderlake.plans import gold, insights, reports
 from orderlake.plans.silver import build_silver, join_orders
 from orderlake.sinks.parquet import overwrite_parquet
 from orderlake.sources.parquet import read_parquet_dataset
@@ -220,3 +220,20 @@ def join_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows left unmatched by each of the six left joins."""
     return reports.join_coverage(load_source_tables(spark, tables_dir))
 
+
+# --- insights ---------------------------------------------------------------------------
+
+
+def late_delivery_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer state: delivered orders, late ones and the late share."""
+    return insights.late_delivery_share(load_source_tables(spark, tables_dir))
+
+
+def seller_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller: delivered orders holding its lines and their delivery days."""
+    return insights.seller_delivery_performance(load_source_tables(spark, tables_dir))
+
+
+def category_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per English category and purchase month: line rows, revenue and freight."""
+    return insights.category_revenue_by_month(load_source_tables(spark, tables_dir))

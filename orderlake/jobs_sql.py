@@ -7,7 +7,7 @@ their statement; jobs whose result cannot be stated in SQL (previews, failures)
 
 from __future__ import annotations
 
-from orderlake.plans import reports_sql, silver_sql
+from orderlake.plans import insights_sql, reports_sql, silver_sql
 from orderlake.plans.silver_sql import format_ts_sql, joined_orders_sql, parse_ts_sql
 
 #: Order rows with the three order timestamps parsed.
@@ -69,6 +69,9 @@ REFERENCE_SQL = {
     "delivery_days_summary": reports_sql.DELIVERY_DAYS_SUMMARY_SQL,
     "untranslated_categories": reports_sql.UNTRANSLATED_CATEGORIES_SQL,
     "join_coverage_report": reports_sql.JOIN_COVERAGE_REPORT_SQL,
+    "late_delivery_share": insights_sql.LATE_DELIVERY_SHARE_SQL,
+    "seller_delivery_performance": insights_sql.SELLER_DELIVERY_PERFORMANCE_SQL,
+    "category_revenue_by_month": insights_sql.CATEGORY_REVENUE_BY_MONTH_SQL,
 }
 
 #: The source tables the statements read.
