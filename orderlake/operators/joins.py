@@ -40,35 +40,35 @@ SALT = "_salt"
 MARK = "_matched"
 
 
-def capped_count(df: DataFrame, cap: int) -> int:
-    """``min(rows, cap + 1)``, reading no more than needed to find ``cap + 1`` rows.
+def more_rows_than(df: DataFrame, n: int) -> bool:
+    """True if ``df`` has more than ``n`` rows, reading no more than needed to tell.
 
-    ``limit(...).collect()`` runs as an incremental take: Spark scans one partition,
-    then progressively more, and stops as soon as enough rows are found. A large side is
-    therefore proven large after reading a few partitions, and a small one is counted
-    whole. Only a constant column is returned, at most ``cap + 1`` values.
+    ``offset(n).limit(1).collect()`` runs as an incremental take: Spark scans one
+    partition, then progressively more, and stops as soon as ``n + 1`` rows are found. The
+    rows stay in the JVM; at most one reaches Python. A large side is proven large after a
+    few partitions, and a small one is read whole.
     """
-    return len(df.select(F.lit(1).alias("one")).limit(cap + 1).collect())
+    return len(df.select(F.lit(1).alias("one")).offset(n).limit(1).collect()) > 0
 
 
-def bounded_counts(sides: dict[str, tuple[DataFrame, int]]) -> dict[str, int]:
-    """``capped_count`` of each ``(df, cap)`` side, the probes running concurrently."""
+def larger_than(sides: dict[str, tuple[DataFrame, int]]) -> dict[str, bool]:
+    """``more_rows_than`` for each ``(df, n)`` side, the probes running concurrently."""
     if not sides:
         return {}
     with ThreadPoolExecutor(max_workers=min(8, len(sides))) as pool:
-        futures = {name: pool.submit(capped_count, df, cap) for name, (df, cap) in sides.items()}
+        futures = {name: pool.submit(more_rows_than, df, n) for name, (df, n) in sides.items()}
         return {name: future.result() for name, future in futures.items()}
 
 
-def broadcast_if_bounded(df: DataFrame, rows: int, max_rows: int) -> DataFrame:
-    """``df`` hinted for broadcast when its (capped) row count is within ``max_rows``."""
-    return F.broadcast(df) if rows <= max_rows else df
+def broadcast_if_small(df: DataFrame, large: bool) -> DataFrame:
+    """``df`` hinted for broadcast unless it was found larger than its row bound."""
+    return df if large else F.broadcast(df)
 
 
 def bounded_broadcasts(sides: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
     """Mark each side for broadcast if it has at most ``max_rows`` rows."""
-    counts = bounded_counts({name: (df, max_rows) for name, df in sides.items()})
-    return {name: broadcast_if_bounded(df, counts[name], max_rows) for name, df in sides.items()}
+    large = larger_than({name: (df, max_rows) for name, df in sides.items()})
+    return {name: broadcast_if_small(df, large[name]) for name, df in sides.items()}
 
 
 def detect_hot_keys(

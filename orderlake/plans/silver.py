@@ -34,10 +34,10 @@ from orderlake.functions import timestamps as ts
 from orderlake.operators.columns import drop_if_present
 from orderlake.operators.joins import (
     add_salt,
-    bounded_counts,
-    broadcast_if_bounded,
+    broadcast_if_small,
     detect_hot_keys,
     fanout_left_join,
+    larger_than,
 )
 from orderlake.sources.tables import SourceTables
 
@@ -136,16 +136,16 @@ def _join_chain(t: SourceTables, upto: str, orders: DataFrame, opts: JoinOptions
     # fan-out sides are large enough for any order to reach the hot-key threshold.
     probes = {k: (v, opts.lookup_broadcast_rows) for k, v in lookups.items()}
     if opts.detect_hot_keys:
-        probes.update({f"fanout{i}": (r, opts.hot_key_rows) for i, r in enumerate(rights)})
-    counts = bounded_counts(probes)
-    lookups = {k: broadcast_if_bounded(v, counts[k], opts.lookup_broadcast_rows) for k, v in lookups.items()}
+        probes.update({f"fanout{i}": (r, max(opts.hot_key_rows - 1, 0)) for i, r in enumerate(rights)})
+    large = larger_than(probes)
+    lookups = {k: broadcast_if_small(v, large[k]) for k, v in lookups.items()}
 
     left = orders.join(lookups["customers"], "customer_id", "left")
     if "payments" not in stages:
         return left
 
     hot = [[] for _ in rights]
-    if opts.detect_hot_keys and any(counts[f"fanout{i}"] >= opts.hot_key_rows for i in range(len(rights))):
+    if opts.detect_hot_keys and any(large[f"fanout{i}"] for i in range(len(rights))):
         hot = detect_hot_keys(
             rights,
             "order_id",
