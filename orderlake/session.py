@@ -24,22 +24,38 @@ REQUIRED_SETTINGS = {
 }
 
 
+#: Settings for large clusters. The initial shuffle partition count is deliberately high
+#: (adaptive execution coalesces it per stage to about ``advisoryPartitionSizeInBytes``);
+#: scans are split into 256 MiB pieces; a join partition five times the median and over
+#: 256 MiB is split as skewed.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.parquet.compression.codec": "snappy",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "orderlake",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs need.
 
-    On a cluster leave ``master`` unset so that the launcher decides. The web UI is off:
-    these are batch jobs and need no server of their own.
+    On a cluster leave ``master`` unset so that the launcher decides, and pass
+    ``cluster=True`` for ``CLUSTER_SETTINGS``. The web UI is off: these are batch jobs
+    and need no server of their own.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
-    for key, value in REQUIRED_SETTINGS.items():
+    for key, value in {**(CLUSTER_SETTINGS if cluster else {}), **REQUIRED_SETTINGS}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
