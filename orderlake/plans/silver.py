@@ -121,7 +121,25 @@ def translation_lookup(translations: DataFrame) -> DataFrame:
     return drop_if_present(translations, "_id")
 
 
-def _join_chain(t: SourceTables, upto: str, orders: DataFrame, opts: JoinOptions) -> DataFrame:
+@dataclass(frozen=True)
+class OrderSides:
+    """Everything order rows are joined to, prepared for the joins.
+
+    ``customers`` is the customer lookup (hinted for broadcast when proven small);
+    ``rights`` are the fan-out sides joined on ``order_id`` -- payments, then lines
+    already enriched with products, sellers and translations -- carrying ``_salt`` when
+    ``hot`` lists orders to spread.
+    """
+
+    customers: DataFrame
+    rights: list[DataFrame]
+    hot: list[list]
+    buckets: int
+
+
+def prepare_sides(t: SourceTables, upto: str = "translations", opts: JoinOptions | None = None) -> OrderSides:
+    """Probe sizes, find hot orders and enrich the lines, for joins through ``upto``."""
+    opts = opts or JoinOptions()
     stages = STAGES[: STAGES.index(upto) + 1]
     lookups = {
         "customers": t.customers,
@@ -140,10 +158,6 @@ def _join_chain(t: SourceTables, upto: str, orders: DataFrame, opts: JoinOptions
     large = larger_than(probes)
     lookups = {k: broadcast_if_small(v, large[k]) for k, v in lookups.items()}
 
-    left = orders.join(lookups["customers"], "customer_id", "left")
-    if "payments" not in stages:
-        return left
-
     hot = [[] for _ in rights]
     if opts.detect_hot_keys and any(large[f"fanout{i}"] for i in range(len(rights))):
         hot = detect_hot_keys(
@@ -165,7 +179,30 @@ def _join_chain(t: SourceTables, upto: str, orders: DataFrame, opts: JoinOptions
             enriched = enriched.join(lookups["translations"], "product_category_name", "left")
         rights[1] = enriched
 
-    return fanout_left_join(left, rights, "order_id", hot, buckets=opts.hot_key_buckets)
+    return OrderSides(lookups["customers"], rights, hot, opts.hot_key_buckets)
+
+
+def materialize_sides(sides: OrderSides, folder: str) -> OrderSides:
+    """Write the fan-out sides as Parquet under ``folder`` and read them back.
+
+    A job that joins many batches of orders to the same sides (a stream) then scans the
+    prepared tables instead of re-running the lookup joins for every batch, and the
+    random buckets of hot orders are fixed on storage.
+    """
+    rights = []
+    for i, side in enumerate(sides.rights):
+        path = f"{folder.rstrip('/')}/side{i}"
+        side.write.mode("overwrite").parquet(path)
+        rights.append(side.sparkSession.read.parquet(path))
+    return OrderSides(sides.customers, rights, sides.hot, sides.buckets)
+
+
+def join_prepared(orders: DataFrame, sides: OrderSides) -> DataFrame:
+    """Order rows left-joined to the prepared sides."""
+    left = orders.join(sides.customers, "customer_id", "left")
+    if not sides.rights:
+        return left
+    return fanout_left_join(left, sides.rights, "order_id", sides.hot, buckets=sides.buckets)
 
 
 def join_orders(t: SourceTables, upto: str = "translations", opts: JoinOptions | None = None) -> DataFrame:
@@ -174,12 +211,16 @@ def join_orders(t: SourceTables, upto: str = "translations", opts: JoinOptions |
     ``upto`` is one of ``STAGES``; each stage extends the previous one, so ``"lines"``
     gives orders with customers, payments and lines.
     """
-    opts = opts or JoinOptions()
-    out = _join_chain(t, upto, t.orders, opts)
+    out = join_prepared(t.orders, prepare_sides(t, upto, opts))
     return out.select(*joined_columns(upto))
 
 
-def build_silver(t: SourceTables, compat: bool = False, opts: JoinOptions | None = None) -> DataFrame:
+def build_silver(
+    t: SourceTables,
+    compat: bool = False,
+    opts: JoinOptions | None = None,
+    sides: OrderSides | None = None,
+) -> DataFrame:
     """The silver order table.
 
     Default: parsed timestamps (NULL where the text is not a valid timestamp), the
@@ -190,11 +231,14 @@ def build_silver(t: SourceTables, compat: bool = False, opts: JoinOptions | None
     keys dropped (joins written with expressions repeat them, and a clean-up that drops
     every repeated name removes both copies).
     Both modes have the same rows.
+
+    ``sides`` reuses sides prepared (and possibly materialised) earlier; by default they
+    are prepared from ``t``.
     """
-    opts = opts or JoinOptions()
+    sides = sides or prepare_sides(t, "translations", opts)
     orders = ts.parse_order_timestamps(t.orders)
     if compat:
         orders = orders.withColumns({c: ts.format_timestamp(c) for c in ts.PARSED_ORDER_COLUMNS})
-        return _join_chain(t, "translations", orders, opts).select(*COMPAT_COLUMNS)
+        return join_prepared(orders, sides).select(*COMPAT_COLUMNS)
     orders = ts.with_delivery_days(orders, DELIVERY_DAYS)
-    return _join_chain(t, "translations", orders, opts).select(*SILVER_COLUMNS)
+    return join_prepared(orders, sides).select(*SILVER_COLUMNS)

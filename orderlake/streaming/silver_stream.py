@@ -9,6 +9,11 @@ twice; readers of the output folder see only committed files.
 
 No watermark is set: there is no windowed state to expire, so late rows (old purchase
 times arriving after newer ones) are joined and kept like any other.
+
+The static sides are prepared once when the query starts (``plans.silver.prepare_sides``):
+given ``prepared_dir``, the payments and the enriched lines are written there as
+Parquet, so each micro-batch scans two prepared tables instead of re-running the
+product, seller and translation joins over all lines.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
-from orderlake.plans.silver import JoinOptions, build_silver
+from orderlake.plans.silver import JoinOptions, OrderSides, build_silver, materialize_sides, prepare_sides
 from orderlake.sources.tables import SourceTables
 
 
@@ -35,9 +40,14 @@ def order_stream(
     return reader.load(source)
 
 
-def silver_stream(static: SourceTables, orders: DataFrame, opts: JoinOptions | None = None) -> DataFrame:
+def silver_stream(
+    static: SourceTables,
+    orders: DataFrame,
+    opts: JoinOptions | None = None,
+    sides: OrderSides | None = None,
+) -> DataFrame:
     """The silver rows of streaming ``orders`` joined to the static tables in ``static``."""
-    return build_silver(static.with_(orders=orders), opts=opts)
+    return build_silver(static.with_(orders=orders), opts=opts, sides=sides)
 
 
 def start_silver_stream(
@@ -50,13 +60,17 @@ def start_silver_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     opts: JoinOptions | None = None,
+    prepared_dir: str | None = None,
 ) -> StreamingQuery:
     """Start appending silver rows for new order files to ``output``.
 
     ``available_now`` processes what has arrived (in batches of ``max_files_per_trigger``
     files) and stops; otherwise the query keeps watching ``source``.
     """
-    rows = silver_stream(static, order_stream(spark, source, fmt, max_files_per_trigger), opts)
+    sides = prepare_sides(static, opts=opts)
+    if prepared_dir:
+        sides = materialize_sides(sides, prepared_dir)
+    rows = silver_stream(static, order_stream(spark, source, fmt, max_files_per_trigger), opts, sides)
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start(output)

@@ -29,7 +29,9 @@ def test_silver_stream_survives_a_restart(spark, scratch):
     for phase in (parts[:2], parts[2:]):
         for part in phase:
             part.write.mode("append").parquet(landing)
-        start_silver_stream(spark, static, landing, output, checkpoint, max_files_per_trigger=1).awaitTermination()
+        start_silver_stream(
+            spark, static, landing, output, checkpoint, max_files_per_trigger=1, prepared_dir=os.path.join(scratch, "static")
+        ).awaitTermination()
     # A restart with nothing new to read adds nothing.
     start_silver_stream(spark, static, landing, output, checkpoint).awaitTermination()
     con = duck_connection(sources, TABLES)
