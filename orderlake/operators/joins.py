@@ -134,8 +134,10 @@ def fanout_left_join(
 ) -> DataFrame:
     """``left`` left-joined to every side in ``rights`` on ``key``, in order.
 
-    ``hot[i]`` lists keys to spread for side ``i``; a side with hot keys must carry the
-    ``_salt`` column from ``add_salt``. Without hot keys this is a plain chain of left joins.
+    ``hot[i]`` lists keys to spread for side ``i``; every listed key must have at least
+    one row in side ``i`` (keys found by ``detect_hot_keys`` do), and a side with hot keys
+    must carry the ``_salt`` column from ``add_salt``. Without hot keys this is a plain
+    chain of left joins.
     """
     hot = [list(h) for h in (hot or [[] for _ in rights])]
     if not any(hot):
