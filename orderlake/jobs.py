@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 # --- silver -----------------------------------------------------------------------------
 
 
+@sess.with_settings
 def write_silver_from_tables(spark: SparkSession, tables_dir: str, compat: bool = False) -> str:
     """Build silver from the source tables and overwrite it in a new run folder."""
     folder = sess.new_run_dir(spark, "silver-compat" if compat else "silver")
@@ -37,21 +38,25 @@ def write_silver_from_tables(spark: SparkSession, tables_dir: str, compat: bool
     return path
 
 
+@sess.with_settings
 def silver_orders_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the wide silver order table, overwrite it as Parquet, return it read back."""
     return read_parquet_dataset(spark, write_silver_from_tables(spark, tables_dir))
 
 
+@sess.with_settings
 def silver_orders_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver in its legacy layout: no join keys, no delivery days, text timestamps."""
     return read_parquet_dataset(spark, write_silver_from_tables(spark, tables_dir, compat=True))
 
 
+@sess.with_settings
 def silver_parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the silver folder, all part files as one table."""
     return read_parquet_dataset(spark, write_silver_from_tables(spark, tables_dir))
 
 
+@sess.with_settings
 def silver_orders_partitioned(
     spark: SparkSession, tables_dir: str, partition_by: str = "order_status"
 ) -> DataFrame:
@@ -62,6 +67,7 @@ def silver_orders_partitioned(
     return read_parquet_dataset(spark, path, schema=silver.schema)
 
 
+@sess.with_settings
 def delivered_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivered silver rows, built straight from the sources without writing a layer.
 
@@ -70,6 +76,7 @@ def delivered_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_silver(load_source_tables(spark, tables_dir)).where(is_delivered())
 
 
+@sess.with_settings
 def silver_preview_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Any ``n`` silver rows, for inspection (the limit is the feature)."""
     return read_parquet_dataset(spark, write_silver_from_tables(spark, tables_dir)).limit(n)
@@ -79,6 +86,7 @@ def silver_preview_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> D
 
 
 def _stage(upto: str):
+    @sess.with_settings
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return join_orders(load_source_tables(spark, tables_dir), upto)
 
@@ -95,6 +103,7 @@ orders_with_sellers = _stage("sellers")
 orders_with_categories = _stage("translations")
 
 
+@sess.with_settings
 def repeated_columns_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders joined to customers and payments by expression, repeated keys resolved.
 
@@ -112,27 +121,32 @@ def repeated_columns_keep_first(spark: SparkSession, tables_dir: str) -> DataFra
 # --- order columns ----------------------------------------------------------------------
 
 
+@sess.with_settings
 def order_timestamps_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three order timestamps parsed leniently (bad text becomes NULL)."""
     return ts.parse_order_timestamps(read_table(spark, tables_dir, "shop_orders"))
 
 
+@sess.with_settings
 def order_timestamps_parse_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three order timestamps parsed strictly: a bad value fails the job."""
     return ts.parse_order_timestamps(read_table(spark, tables_dir, "shop_orders"), strict=True)
 
 
+@sess.with_settings
 def order_timestamps_format(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three order timestamps normalised to text ``yyyy-MM-dd HH:mm:ss``."""
     return ts.format_order_timestamps(read_table(spark, tables_dir, "shop_orders"))
 
 
+@sess.with_settings
 def order_delivery_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed order rows with ``time_taken_to_deliver`` appended."""
     orders = ts.parse_order_timestamps(read_table(spark, tables_dir, "shop_orders"))
     return ts.with_delivery_days(orders)
 
 
+@sess.with_settings
 def delivered_orders_case_insensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order rows whose status is 'delivered' in any letter case (white space counts)."""
     return read_table(spark, tables_dir, "shop_orders").where(is_delivered(ignore_case=True))
@@ -147,18 +161,21 @@ def _serving(spark: SparkSession, tables_dir: str) -> str:
     return silver
 
 
+@sess.with_settings
 def gold_final_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Define ``gold.final`` over a freshly built silver folder and read it."""
     _serving(spark, tables_dir)
     return spark.table(gold.ALL_ROWS_VIEW)
 
 
+@sess.with_settings
 def gold_delivered_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Define ``gold.final_delivered_orders`` over a freshly built silver folder and read it."""
     _serving(spark, tables_dir)
     return spark.table(gold.DELIVERED_VIEW)
 
 
+@sess.with_settings
 def gold_delivered_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the delivered silver rows as external table ``gold.finaltable``.
 
@@ -170,6 +187,7 @@ def gold_delivered_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(gold.GOLD_TABLE)
 
 
+@sess.with_settings
 def gold_table_select_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read ``gold.finaltable`` by name, as a reporting tool would (publishing it first)."""
     gold_delivered_publish(spark, tables_dir)
@@ -179,36 +197,43 @@ def gold_table_select_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------------------
 
 
+@sess.with_settings
 def silver_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows (joined rows, not orders), counted from per-order aggregates."""
     return reports.silver_row_count(load_source_tables(spark, tables_dir))
 
 
+@sess.with_settings
 def delivered_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows whose status is exactly 'delivered'."""
     return reports.silver_row_count(load_source_tables(spark, tables_dir), delivered_only=True)
 
 
+@sess.with_settings
 def delivered_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered silver rows and the distinct delivered orders behind them."""
     return reports.delivered_order_count(load_source_tables(spark, tables_dir))
 
 
+@sess.with_settings
 def order_row_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order: copies, payments, lines and the silver rows they give."""
     return reports.order_multiplicity(load_source_tables(spark, tables_dir))
 
 
+@sess.with_settings
 def order_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order: payment rows and their total, from the payments themselves."""
     return reports.order_payment_totals(load_source_tables(spark, tables_dir))
 
 
+@sess.with_settings
 def delivery_days_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders with a delivery time and their total delivery days, each order once."""
     return reports.delivery_days_summary(load_source_tables(spark, tables_dir))
 
 
+@sess.with_settings
 def untranslated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product category names without a translation, with product counts."""
     return reports.untranslated_categories(
@@ -216,6 +241,7 @@ def untranslated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@sess.with_settings
 def join_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows left unmatched by each of the six left joins."""
     return reports.join_coverage(load_source_tables(spark, tables_dir))
@@ -224,16 +250,19 @@ def join_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- insights ---------------------------------------------------------------------------
 
 
+@sess.with_settings
 def late_delivery_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer state: delivered orders, late ones and the late share."""
     return insights.late_delivery_share(load_source_tables(spark, tables_dir))
 
 
+@sess.with_settings
 def seller_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per seller: delivered orders holding its lines and their delivery days."""
     return insights.seller_delivery_performance(load_source_tables(spark, tables_dir))
 
 
+@sess.with_settings
 def category_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per English category and purchase month: line rows, revenue and freight."""
     return insights.category_revenue_by_month(load_source_tables(spark, tables_dir))

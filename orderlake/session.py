@@ -8,6 +8,7 @@ left join are split.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -72,6 +73,21 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def with_settings(job):
+    """Decorate a ``(spark, ...)`` job so that it pins ``REQUIRED_SETTINGS`` first.
+
+    Timestamp parsing reads the session time zone when the plan is built, so a job run
+    from a session configured elsewhere still parses in UTC.
+    """
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        apply_settings(spark)
+        return job(spark, *args, **kwargs)
+
+    return run
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -77,3 +77,19 @@ def test_parse_stays_in_generated_code(spark):
     plan = plan_text(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert df.schema["t"].dataType.typeName() == "timestamp"
+
+
+def test_jobs_pin_the_session_to_utc(spark):
+    import os
+
+    from orderlake import jobs
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    parsed = jobs.order_timestamps_parse(spark, folder)
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    raw = spark.read.parquet(f"{folder}/shop_orders.parquet").where(
+        "order_purchase_timestamp rlike '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
+    ).first()
+    row = parsed.where(f"order_id = '{raw.order_id}'").first()
+    assert row.order_purchase_timestamp.strftime("%Y-%m-%d %H:%M:%S") == raw.order_purchase_timestamp
