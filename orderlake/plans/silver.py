@@ -28,7 +28,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlake.functions import timestamps as ts
 from orderlake.operators.columns import drop_if_present
