@@ -14,8 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: The shape a timestamp text must have before it is handed to the calendar check.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
+#: The accepted timestamp text: optional surrounding white space, a date with a year other
+#: than 0000, then optionally a space or ``T`` and ``HH:mm`` or ``HH:mm:ss``.
+TIMESTAMP_SHAPE = (
+    r"^\s*(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?\s*$"
+)
 
 #: Text form in which timestamps are stored when they are kept as text.
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -32,19 +35,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _canonical_text(c: str | Column) -> tuple[Column, Column]:
-    """(well-shaped?, text padded to ``yyyy-MM-dd HH:mm:ss``)."""
-    text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    shaped = text.rlike(TIMESTAMP_SHAPE) & (F.substring(text, 1, 4) != F.lit("0000"))
-    spaced = F.regexp_replace(text, "T", " ")
-    full = (
-        F.when(F.length(spaced) == 10, F.concat(spaced, F.lit(" 00:00:00")))
-        .when(F.length(spaced) == 16, F.concat(spaced, F.lit(":00")))
-        .otherwise(spaced)
-    )
-    return shaped, full
-
-
 def parse_timestamp(c: str | Column, strict: bool = False) -> Column:
     """Text to timestamp; NULL for text that is not a valid timestamp.
 
@@ -52,8 +42,10 @@ def parse_timestamp(c: str | Column, strict: bool = False) -> Column:
     an error when the plan runs, so the job fails and a write in progress is aborted.
     NULL input is never an error.
     """
-    shaped, full = _canonical_text(c)
-    parsed = F.when(shaped, F.try_to_timestamp(full, F.lit(TEXT_FORMAT)))
+    # The shape test rejects everything the cast would otherwise accept beyond the
+    # documented form (single digits, fractions, zones, bare years); the cast then checks
+    # the calendar (month 13, February 30, hour 24 give NULL) in the session zone.
+    parsed = F.when(_col(c).rlike(TIMESTAMP_SHAPE), _col(c).try_cast("timestamp"))
     if not strict:
         return parsed
     message = F.concat(F.lit("unparseable timestamp: '"), _col(c), F.lit("'"))

@@ -92,25 +92,45 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+#: Folders made by ``shared_dir`` for local sessions, by application id.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
+def _plain_local(path: str) -> str:
+    """``file:/x`` or ``file:///x`` as ``/x``; other paths unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). On a local
-    session where it is unset, a fresh folder is made and registered; on a cluster an
-    unset value is an error, because a machine-local folder is not visible to executors.
+    session where neither is set, a fresh folder is made and registered as the checkpoint
+    folder; on a cluster an unset value is an error, because a machine-local folder is not
+    visible to executors.
     """
     sc = spark.sparkContext
-    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    app = sc.applicationId
+    if app in _LOCAL_FOLDERS:
+        return _LOCAL_FOLDERS[app]
+    current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/")
+        return (_plain_local(current) if _is_local(spark) else current).rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
         )
     folder = tempfile.mkdtemp(prefix="orderlake-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder.rstrip("/")
+    _LOCAL_FOLDERS[app] = folder
+    return folder
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -15,9 +15,7 @@ def tables_dir(scale: str) -> str:
 def spark():
     session = build_session("local[4]", app_name="orderlake-tests", shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="orderlake-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-tests-"))
     yield session
     session.stop()
 
