@@ -76,3 +76,58 @@ def test_repeatable_preview_is_a_top_n(spark):
     ordered = gold.preview(silver, 100, ["order_id", "payment_sequential", "order_item_id"])
     assert "TakeOrderedAndProject" in plan_text(ordered, mode="simple")
     assert ordered.count() == 100
+
+
+def test_hot_seller_is_split_when_sellers_are_not_broadcast(spark):
+    """A seller holding a third of the lines: adaptive execution splits its partition."""
+    from pyspark.sql import functions as F
+
+    from orderlake import schemas
+    from orderlake.plans.silver import prepare_sides
+    from orderlake.sources.tables import SourceTables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        ids = spark.range(30000)
+        seller = F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("s"), (F.col("id") % 300).cast("string")))
+        lines = ids.select(
+            F.concat(F.lit("o"), F.col("id").cast("string")).alias("order_id"),
+            F.lit(1).alias("order_item_id"),
+            F.lit("p1").alias("product_id"),
+            seller.alias("seller_id"),
+            F.lit(None).cast("string").alias("shipping_limit_date"),
+            F.lit(1.0).alias("price"),
+            F.lit(0.5).alias("freight_value"),
+        )
+        sellers = spark.range(300).select(
+            F.concat(F.lit("s"), F.col("id").cast("string")).alias("seller_id"),
+            F.lit("00000").alias("seller_zip_code_prefix"),
+            F.lit("city").alias("seller_city"),
+            F.lit("ST").alias("seller_state"),
+        ).unionAll(spark.createDataFrame([("hot", "11111", "big town", "ST")], schemas.SELLERS))
+        empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.BY_TABLE.items()}
+        t = SourceTables(
+            empty["shop_orders"], empty["shoppers"], empty["order_payments"], lines,
+            empty["catalog_products"], sellers, empty["category_names"],
+        )
+        sides = prepare_sides(t, opts=JoinOptions(lookup_broadcast_rows=0, detect_hot_keys=False))
+        enriched = sides.rights[1]
+        rows = enriched.collect()
+        assert len(rows) == 30000
+        assert sum(1 for r in rows if r.seller_city == "big town") == 10000
+        assert "SortMergeJoin(skew=true)" in plan_text(enriched, mode="simple")
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
