@@ -154,7 +154,8 @@ def join_coverage(t: SourceTables) -> DataFrame:
     per_order_pays = t.payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("P"))
     order_rows = t.orders.select("order_id", "customer_id").join(lookups["customers"], "customer_id", "left")
     per_order = order_rows.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.max(F.col("has_customer").isNotNull()).alias("has_customer")
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(F.col("has_customer").isNull()).alias("copies_without_customer"),
     )
     w = (
         per_order.join(per_order_pays, "order_id", "left")
@@ -170,7 +171,7 @@ def join_coverage(t: SourceTables) -> DataFrame:
 
     return w.agg(
         total(copies * p1 * l1, "silver_rows"),
-        total(F.when(~F.col("has_customer"), copies * p1 * l1), "rows_without_customer"),
+        total(F.col("copies_without_customer") * p1 * l1, "rows_without_customer"),
         total(F.when(F.col("P") == 0, copies * l1), "rows_without_payment"),
         total(F.when(F.col("L") == 0, copies * p1), "rows_without_line"),
         total(copies * p1 * F.col("L_unknown_product"), "rows_unknown_product"),
