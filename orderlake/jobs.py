@@ -85,22 +85,22 @@ def silver_preview_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> D
 # --- join stages ------------------------------------------------------------------------
 
 
-def _stage(upto: str):
+def _stage(name: str, upto: str):
     @sess.with_settings
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return join_orders(load_source_tables(spark, tables_dir), upto)
 
-    job.__name__ = f"orders_with_{upto}"
+    job.__name__ = job.__qualname__ = name
     job.__doc__ = f"Orders left-joined in source order through the {upto} stage, text timestamps."
     return job
 
 
-orders_with_customers = _stage("customers")
-orders_with_payments = _stage("payments")
-orders_with_lines = _stage("lines")
-orders_with_products = _stage("products")
-orders_with_sellers = _stage("sellers")
-orders_with_categories = _stage("translations")
+orders_with_customers = _stage("orders_with_customers", "customers")
+orders_with_payments = _stage("orders_with_payments", "payments")
+orders_with_lines = _stage("orders_with_lines", "lines")
+orders_with_products = _stage("orders_with_products", "products")
+orders_with_sellers = _stage("orders_with_sellers", "sellers")
+orders_with_categories = _stage("orders_with_categories", "translations")
 
 
 @sess.with_settings
