@@ -266,3 +266,11 @@ def seller_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFra
 def category_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per English category and purchase month: line rows, revenue and freight."""
     return insights.category_revenue_by_month(load_source_tables(spark, tables_dir))
+
+
+@sess.with_settings
+def review_score_by_delivery_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery-day bucket: scored reviews of delivered orders and their average score."""
+    return insights.review_score_by_delivery_days(
+        load_source_tables(spark, tables_dir), read_table(spark, tables_dir, "order_reviews")
+    )

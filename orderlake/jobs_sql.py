@@ -72,6 +72,7 @@ REFERENCE_SQL = {
     "late_delivery_share": insights_sql.LATE_DELIVERY_SHARE_SQL,
     "seller_delivery_performance": insights_sql.SELLER_DELIVERY_PERFORMANCE_SQL,
     "category_revenue_by_month": insights_sql.CATEGORY_REVENUE_BY_MONTH_SQL,
+    "review_score_by_delivery_days": insights_sql.REVIEW_SCORE_BY_DELIVERY_DAYS_SQL,
 }
 
 #: The source tables the statements read.
@@ -83,4 +84,5 @@ SOURCE_TABLES = (
     "catalog_products",
     "merchants",
     "category_names",
+    "order_reviews",
 )

@@ -105,3 +105,46 @@ def category_revenue_by_month(t: SourceTables) -> DataFrame:
             F.round(F.sum("freight_value"), 2).alias("freight"),
         )
     )
+
+
+#: Delivery-day buckets for review scores: (label, lowest day, highest day).
+DELIVERY_DAY_BUCKETS = [
+    ("negative", None, -1),
+    ("00-03", 0, 3),
+    ("04-07", 4, 7),
+    ("08-14", 8, 14),
+    ("15-30", 15, 30),
+    ("31+", 31, None),
+]
+
+
+def delivery_day_bucket(days: F.Column) -> F.Column:
+    """The ``DELIVERY_DAY_BUCKETS`` label of a day count (NULL for NULL)."""
+    label = None
+    for name, low, high in DELIVERY_DAY_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (days >= low)
+        if high is not None:
+            cond = cond & (days <= high)
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    return label
+
+
+def review_score_by_delivery_days(t: SourceTables, reviews: DataFrame) -> DataFrame:
+    """Per delivery-day bucket: scored reviews of delivered orders and their average score.
+
+    Each (order, review) pair counts once however often it was exported, and each order's
+    delivery days are taken once.
+    """
+    orders = _delivered_orders(t).where(F.col("days").isNotNull()).select("order_id", "days")
+    scored = (
+        reviews.where(F.col("review_score").isNotNull())
+        .select("order_id", "review_id", "review_score")
+        .distinct()
+    )
+    return (
+        scored.join(orders, "order_id")
+        .groupBy(delivery_day_bucket(F.col("days")).alias("delivery_days_bucket"))
+        .agg(F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_review_score"))
+    )

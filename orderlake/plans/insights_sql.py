@@ -53,3 +53,16 @@ LEFT JOIN catalog_products p ON p.product_id = l.product_id
 LEFT JOIN category_names t ON t.product_category_name = p.product_category_name
 GROUP BY t.product_category_name_english, m.purchase_month
 """
+
+#: Per delivery-day bucket: scored reviews of delivered orders and their average score.
+REVIEW_SCORE_BY_DELIVERY_DAYS_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, date_diff('day', CAST(purchased AS DATE), CAST(delivered AS DATE)) AS days FROM ({_DELIVERED})),
+     r AS (SELECT DISTINCT order_id, review_id, review_score FROM order_reviews WHERE review_score IS NOT NULL)
+SELECT CASE WHEN o.days < 0 THEN 'negative' WHEN o.days <= 3 THEN '00-03' WHEN o.days <= 7 THEN '04-07'
+            WHEN o.days <= 14 THEN '08-14' WHEN o.days <= 30 THEN '15-30' ELSE '31+' END AS delivery_days_bucket,
+       CAST(count(*) AS BIGINT) AS reviews,
+       avg(r.review_score) AS avg_review_score
+FROM r JOIN o ON o.order_id = r.order_id
+WHERE o.days IS NOT NULL
+GROUP BY 1
+"""
