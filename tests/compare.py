@@ -1,16 +1,23 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Test helpers: the test-table folders, DuckDB connections, order-insensitive
+comparison of results, and plan text."""
 
 from __future__ import annotations
 
 import contextlib
 import io
 import math
+import os
 from collections import Counter
 
 import duckdb
 import pandas as pd
 
 
+def tables_dir(scale: str) -> str:
+    """A folder of test tables; TEST_DATA_DIR holds sf0.001, sf0.01, sf0.1 and odd."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck_connection(tables_dir: str, names) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

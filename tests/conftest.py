@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,11 +5,6 @@ import pytest
 from orderlake.session import build_session, new_run_dir
 
 
-def tables_dir(scale: str) -> str:
-    """A folder of test tables; TEST_DATA_DIR holds sf0.001, sf0.01, sf0.1 and odd."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="orderlake-tests", shuffle_partitions=8)

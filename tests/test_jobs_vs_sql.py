@@ -2,8 +2,7 @@
 
 import pytest
 
-from compare import assert_same_rows, duck_connection, rows_of
-from conftest import tables_dir
+from compare import assert_same_rows, duck_connection, rows_of, tables_dir
 from orderlake import jobs
 from orderlake.jobs_sql import REFERENCE_SQL, SOURCE_TABLES
 

@@ -2,8 +2,7 @@
 
 import re
 
-from compare import plan_text
-from conftest import tables_dir
+from compare import plan_text, tables_dir
 from orderlake import jobs
 from orderlake.plans.silver import JoinOptions, build_silver
 from orderlake.sources.tables import load_source_tables

@@ -4,8 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows, duck_connection
-from conftest import tables_dir
+from compare import assert_same_rows, duck_connection, tables_dir
 from orderlake import schemas
 from orderlake.plans.silver_sql import SILVER_ORDERS_SQL
 from orderlake.sources.csv import write_csv
