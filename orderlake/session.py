@@ -116,7 +116,7 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured.rstrip("/")
+        return (_plain_local(configured) if _is_local(spark) else configured).rstrip("/")
     app = sc.applicationId
     if app in _LOCAL_FOLDERS:
         return _LOCAL_FOLDERS[app]
