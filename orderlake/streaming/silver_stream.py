@@ -1,28 +1,42 @@
 """Incremental silver: order rows arrive as a stream and are joined to static tables.
 
 Each micro-batch of new order rows is parsed and joined exactly as the batch silver
-build does (``plans.silver.build_silver``) against the six static tables, and the rows
-are appended to a Parquet dataset by the file sink. The checkpoint records which source
-files each batch consumed and the sink's log records which output files each batch
-committed, so a stopped query restarts from its checkpoint with nothing lost or written
-twice; readers of the output folder see only committed files.
+build does (``plans.silver.build_silver``) against the static tables, and its rows are
+written to their own folder ``<output>/batch-<id>``. The checkpoint records which source
+files each batch consumed; a batch that is replayed after a stop overwrites its own
+folder, so a restarted query loses nothing and writes nothing twice. Read the result
+with ``read_stream_output``.
+
+The static sides are prepared once when the query starts (``plans.silver.prepare_sides``);
+given ``prepared_dir``, the payments and the enriched lines are written there as Parquet,
+so batches scan two prepared tables instead of re-running the product, seller and
+translation joins. Within a batch, when the batch's distinct order ids are proven few
+(``batch_key_broadcast_rows``), the prepared sides are first narrowed to those orders by
+a semi-join against the broadcast ids: the large static tables are then scanned but not
+shuffled, and only the matching payments and lines move. A larger batch falls back to the
+plain joins.
 
 No watermark is set: there is no windowed state to expire, so late rows (old purchase
 times arriving after newer ones) are joined and kept like any other.
-
-The static sides are prepared once when the query starts (``plans.silver.prepare_sides``):
-given ``prepared_dir``, the payments and the enriched lines are written there as
-Parquet, so each micro-batch scans two prepared tables instead of re-running the
-product, seller and translation joins over all lines.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
-from orderlake.plans.silver import JoinOptions, OrderSides, build_silver, materialize_sides, prepare_sides
+from orderlake.operators.joins import more_rows_than
+from orderlake.plans.silver import (
+    SILVER_COLUMNS,
+    JoinOptions,
+    OrderSides,
+    build_silver,
+    materialize_sides,
+    prepare_sides,
+)
 from orderlake.sources.tables import SourceTables
 
 
@@ -40,14 +54,35 @@ def order_stream(
     return reader.load(source)
 
 
-def silver_stream(
+def narrow_sides(sides: OrderSides, orders: DataFrame, max_keys: int) -> OrderSides:
+    """``sides`` restricted to the order ids of ``orders`` when those ids are few.
+
+    The ids are broadcast only after a bounded take proves there are at most
+    ``max_keys`` of them; otherwise the sides are returned unchanged.
+    """
+    keys = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    if more_rows_than(keys, max_keys):
+        return sides
+    ids = F.broadcast(keys)
+    rights = [side.join(ids, "order_id", "left_semi") for side in sides.rights]
+    return OrderSides(sides.customers, rights, sides.hot, sides.buckets)
+
+
+def silver_batch(
     static: SourceTables,
     orders: DataFrame,
+    sides: OrderSides,
     opts: JoinOptions | None = None,
-    sides: OrderSides | None = None,
+    batch_key_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
-    """The silver rows of streaming ``orders`` joined to the static tables in ``static``."""
-    return build_silver(static.with_(orders=orders), opts=opts, sides=sides)
+    """The silver rows of one batch of order rows, joined to the prepared sides."""
+    narrowed = narrow_sides(sides, orders, batch_key_broadcast_rows)
+    return build_silver(static.with_(orders=orders), opts=opts, sides=narrowed)
+
+
+def read_stream_output(spark: SparkSession, output: str) -> DataFrame:
+    """Every row written by the stream so far (all batch folders)."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(output).select(*SILVER_COLUMNS)
 
 
 def start_silver_stream(
@@ -61,8 +96,9 @@ def start_silver_stream(
     available_now: bool = True,
     opts: JoinOptions | None = None,
     prepared_dir: str | None = None,
+    batch_key_broadcast_rows: int = 1_000_000,
 ) -> StreamingQuery:
-    """Start appending silver rows for new order files to ``output``.
+    """Start writing silver rows for new order files under ``output``.
 
     ``available_now`` processes what has arrived (in batches of ``max_files_per_trigger``
     files) and stops; otherwise the query keeps watching ``source``.
@@ -70,7 +106,20 @@ def start_silver_stream(
     sides = prepare_sides(static, opts=opts)
     if prepared_dir:
         sides = materialize_sides(sides, prepared_dir)
-    rows = silver_stream(static, order_stream(spark, source, fmt, max_files_per_trigger), opts, sides)
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    root = output.rstrip("/")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = silver_batch(static, batch, sides, opts, batch_key_broadcast_rows)
+            rows.write.mode("overwrite").parquet(f"{root}/batch-{batch_id:012d}")
+        finally:
+            batch.unpersist()
+
+    writer = (
+        order_stream(spark, source, fmt, max_files_per_trigger)
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start(output)
+    return writer.start()

@@ -4,13 +4,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows, duck_connection, tables_dir
+from compare import assert_same_rows, duck_connection, plan_text, tables_dir
 from orderlake import schemas
 from orderlake.plans.silver_sql import SILVER_ORDERS_SQL
 from orderlake.sources.csv import write_csv
 from orderlake.sources.tables import load_source_tables, read_table
 from orderlake.streaming.landing import bronze_record_count, start_landing_copy
-from orderlake.streaming.silver_stream import start_silver_stream
+from orderlake.streaming.silver_stream import narrow_sides, read_stream_output, start_silver_stream
 
 TABLES = ["shop_orders", "shoppers", "order_payments", "order_lines", "catalog_products", "merchants", "category_names"]
 
@@ -34,7 +34,7 @@ def test_silver_stream_survives_a_restart(spark, scratch):
     # A restart with nothing new to read adds nothing.
     start_silver_stream(spark, static, landing, output, checkpoint).awaitTermination()
     con = duck_connection(sources, TABLES)
-    assert_same_rows(spark.read.parquet(output).toPandas(), con.sql(SILVER_ORDERS_SQL).df())
+    assert_same_rows(read_stream_output(spark, output).toPandas(), con.sql(SILVER_ORDERS_SQL).df())
 
 
 def test_landing_copy_copies_each_file_once(spark, scratch):
@@ -52,3 +52,17 @@ def test_landing_copy_copies_each_file_once(spark, scratch):
     copied = spark.read.option("header", True).schema(schemas.as_text(schemas.PAYMENTS)).csv(bronze)
     original = payments.select(*[F.col(c).cast("string") for c in columns])
     assert copied.exceptAll(original).count() == 0 and original.exceptAll(copied).count() == 0
+
+
+def test_batch_narrowing_keeps_only_the_batch_orders(spark):
+    from orderlake.plans.silver import JoinOptions, prepare_sides
+
+    sources = tables_dir("sf0.001")
+    static = load_source_tables(spark, sources)
+    sides = prepare_sides(static, opts=JoinOptions(detect_hot_keys=False))
+    batch = read_table(spark, sources, "shop_orders").limit(7)
+    ids = {r.order_id for r in batch.collect()}
+    narrowed = narrow_sides(sides, batch, max_keys=100)
+    assert {r.order_id for r in narrowed.rights[1].select("order_id").collect()} <= ids
+    assert "LeftSemi" in plan_text(narrowed.rights[0], mode="simple")
+    assert narrow_sides(sides, batch, max_keys=3) is sides
