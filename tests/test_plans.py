@@ -1,5 +1,6 @@
 """Physical plans: pushdown, pruning, broadcast of the lookup and no Python evaluation."""
 
+import os
 import re
 
 from compare import plan_text, tables_dir
@@ -58,7 +59,7 @@ def test_view_counts_read_one_column_and_push_the_filter(spark):
     from orderlake.plans import gold
 
     silver_path = jobs.write_silver_from_tables(spark, tables_dir("sf0.001"))
-    gold.define_views(spark, silver_path)
+    gold.define_views(spark, silver_path, os.path.join(os.path.dirname(silver_path), "gold.db"))
     total = gold.row_count(spark, gold.ALL_ROWS_VIEW).first().row_count
     delivered = gold.row_count(spark, gold.ALL_ROWS_VIEW, "order_status = 'delivered'")
     assert total == spark.read.parquet(silver_path).count()
