@@ -76,7 +76,8 @@ def detect_hot_keys(
     key: str,
     *,
     min_rows: int,
-    sample_fraction: float = 0.01,
+    sample_fraction: float | Sequence[float] = 0.01,
+    presampled: bool = False,
     max_keys: int = 1000,
     seed: int = 17,
 ) -> list[list]:
@@ -84,22 +85,28 @@ def detect_hot_keys(
 
     One job samples the key column of every side (Bernoulli, seeded), counts rows per key
     and keeps keys whose scaled count reaches ``min_rows``; at most ``max_keys`` per side,
-    the largest first. The choice only steers how the work is spread: any list gives the
-    same join result.
+    the largest first. With ``presampled=True`` the sides already are samples (for
+    example a subset of a dataset's files) holding ``sample_fraction`` of their rows, and
+    are counted as they are. The choice only steers how the work is spread: any list of
+    keys present on their side gives the same join result.
     """
-    probes = [
-        side.select(F.col(key).alias("k"))
-        .where(F.col("k").isNotNull())
-        .sample(fraction=sample_fraction, seed=seed + i)
-        .select(F.lit(i).alias("side"), "k")
-        for i, side in enumerate(sides)
-    ]
-    threshold = max(1.0, min_rows * sample_fraction)
+    fractions = (
+        [float(sample_fraction)] * len(sides)
+        if isinstance(sample_fraction, (int, float))
+        else [float(f) for f in sample_fraction]
+    )
+    probes = []
+    for i, side in enumerate(sides):
+        keys = side.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
+        if not presampled:
+            keys = keys.sample(fraction=fractions[i], seed=seed + i)
+        threshold = max(1.0, min_rows * fractions[i])
+        probes.append(keys.select(F.lit(i).alias("side"), "k", F.lit(threshold).alias("threshold")))
     counted = (
         reduce(DataFrame.unionAll, probes)
         .groupBy("side", "k")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= F.lit(threshold))
+        .agg(F.count("*").alias("n"), F.first("threshold").alias("threshold"))
+        .where(F.col("n") >= F.col("threshold"))
     )
     by_size = Window.partitionBy("side").orderBy(F.desc("n"))
     ranked = counted.withColumn("r", F.row_number().over(by_size)).where(F.col("r") <= max_keys)

@@ -136,8 +136,18 @@ class OrderSides:
     buckets: int
 
 
-def prepare_sides(t: SourceTables, upto: str = "translations", opts: JoinOptions | None = None) -> OrderSides:
-    """Probe sizes, find hot orders and enrich the lines, for joins through ``upto``."""
+def prepare_sides(
+    t: SourceTables,
+    upto: str = "translations",
+    opts: JoinOptions | None = None,
+    key_samples: list[tuple[DataFrame, float]] | None = None,
+) -> OrderSides:
+    """Probe sizes, find hot orders and enrich the lines, for joins through ``upto``.
+
+    ``key_samples`` optionally gives, for payments and lines, a cheaper sample of each
+    (for example a subset of its files) and the fraction of rows it holds; hot orders
+    are then estimated from those instead of a row sample of the full tables.
+    """
     opts = opts or JoinOptions()
     stages = STAGES[: STAGES.index(upto) + 1]
     lookups = {
@@ -159,13 +169,23 @@ def prepare_sides(t: SourceTables, upto: str = "translations", opts: JoinOptions
 
     hot = [[] for _ in rights]
     if opts.detect_hot_keys and any(large[f"fanout{i}"] for i in range(len(rights))):
-        hot = detect_hot_keys(
-            rights,
-            "order_id",
-            min_rows=opts.hot_key_rows,
-            sample_fraction=opts.hot_key_sample,
-            seed=opts.seed,
-        )
+        if key_samples:
+            samples = key_samples[: len(rights)]
+            hot = detect_hot_keys(
+                [df for df, _ in samples],
+                "order_id",
+                min_rows=opts.hot_key_rows,
+                sample_fraction=[fraction for _, fraction in samples],
+                presampled=True,
+            )
+        else:
+            hot = detect_hot_keys(
+                rights,
+                "order_id",
+                min_rows=opts.hot_key_rows,
+                sample_fraction=opts.hot_key_sample,
+                seed=opts.seed,
+            )
     rights = [add_salt(r, opts.hot_key_buckets, opts.seed + i) if hot[i] else r for i, r in enumerate(rights)]
 
     if "lines" in stages:

@@ -100,3 +100,10 @@ def test_broadcast_only_under_the_row_bound(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_detect_hot_keys_on_presampled_sides(spark):
+    pays = spark.createDataFrame([("o1", i) for i in range(40)] + [("o2", 1)], PAYS)
+    # The side is taken to hold a tenth of the rows: 40 sampled rows stand for 400.
+    hot = detect_hot_keys([pays], "order_id", min_rows=300, sample_fraction=[0.1], presampled=True)
+    assert hot == [["o1"]]
