@@ -12,6 +12,9 @@ Subpackages:
 * ``operators`` -- DataFrame operators: left-join chain with skew handling, column clean-up.
 * ``plans``     -- the jobs: silver build, reports, views and gold, the full refresh.
 * ``streaming`` -- incremental versions of the silver build and the bronze landing copy.
+
+Modules ``jobs`` (ready-to-run ``(spark, tables_dir)`` jobs), ``session`` (settings and the
+shared folder) and ``schemas`` (source table schemas) sit at the top level.
 """
 
 __version__ = "0.1.0"
