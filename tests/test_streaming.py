@@ -66,3 +66,23 @@ def test_batch_narrowing_keeps_only_the_batch_orders(spark):
     assert {r.order_id for r in narrowed.rights[1].select("order_id").collect()} <= ids
     assert "LeftSemi" in plan_text(narrowed.rights[0], mode="simple")
     assert narrow_sides(sides, batch, max_keys=3) is sides
+
+
+def test_landing_copy_separates_tables_in_one_folder(spark, scratch):
+    sources = tables_dir("sf0.001")
+    landing = os.path.join(scratch, "landing")
+    tables = {"order_payments": schemas.PAYMENTS, "shop_orders": schemas.ORDERS}
+    frames = {name: read_table(spark, sources, name) for name in tables}
+    for name, df in frames.items():
+        for i, part in enumerate(_parts(df, "order_id", 2)):
+            write_csv(part, os.path.join(landing, f"{name}-batch-{i}"))
+    for name, schema in tables.items():
+        start_landing_copy(
+            spark,
+            f"{landing}/{name}-batch-*",
+            schema.fieldNames(),
+            os.path.join(scratch, "bronze", name),
+            os.path.join(scratch, "checkpoint", name),
+        ).awaitTermination()
+        count = bronze_record_count(spark, os.path.join(scratch, "bronze", name), schema.fieldNames(), name)
+        assert count.first().row_count == frames[name].count()
