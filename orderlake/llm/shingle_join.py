@@ -8,7 +8,9 @@ that reaches the threshold is missed:
 2. All shingles have one order: rare ones first, those of a bounded table of frequent
    shingles last. Two sets that are similar enough share a shingle among the first fifth
    of each, so only those prefixes are shuffled, and common passages hardly occur in them.
-3. Sets that share a prefix shingle are candidates. Frequent shingles pair their sets with
+3. Sets that share a prefix shingle are candidates, unless a short summary of each (for
+   groups of shingles, whether it has an odd number of them) shows that they differ in too
+   many. Frequent shingles pair their sets with
    one leader first; sets that this leaves in different components are paired afterwards.
 4. Blocks of candidates are searched by counting occurrences in inverted lists: of a
    query's lists the long ones are set aside, the short ones are merged, and what occurs
@@ -57,6 +59,10 @@ FREQUENT_SHINGLES = 1 << 20
 SHARED_IN_BATCH = 4
 #: Prefix entries (21 bytes) that one task matches at a time.
 BUCKET_ENTRIES = 1_500_000
+#: Least number of groups of shingles in the summary of a set; larger sets have more.
+SUMMARY_BITS = 2048
+#: Number of groups in the summaries that are compared while frequent shingles are joined.
+SHORT_BITS = 256
 #: Sets that one block of the search holds, about.
 BLOCK_SETS = 2_000
 
@@ -91,13 +97,38 @@ def set_ids(value: np.ndarray, text: np.ndarray, texts: int) -> tuple[np.ndarray
     return size, np.where(size > 0, mix(sums[ends] - sums[ends - size] + size.astype(np.uint64)), 0).view(np.int64)
 
 
+def _summaries(value: np.ndarray, text: np.ndarray, texts: int, width: int) -> np.ndarray:
+    """For each text a bit for each group of shingles: whether the set has an odd number of them."""
+    group = text * width + (value % np.uint64(width)).astype(np.int64)
+    odd = np.bincount(group, minlength=texts * width) & 1
+    return np.packbits(odd.astype(bool).reshape(texts, width), axis=1)
+
+
+def _fitting_summaries(value: np.ndarray, text: np.ndarray, size: np.ndarray) -> list[bytes]:
+    """Summaries with two to four groups for each shingle, a power of two and at least SUMMARY_BITS."""
+    out = [x.tobytes() for x in _summaries(value, text, len(size), SUMMARY_BITS)]
+    ends = np.cumsum(size)
+    for i in np.flatnonzero(2 * size > SUMMARY_BITS):
+        own = value[ends[i] - size[i] : ends[i]]
+        out[i] = _summaries(own, np.zeros(len(own), np.int64), 1, 1 << int(2 * size[i]).bit_length()).tobytes()
+    return out
+
+
+def _differing(one: np.ndarray, other: np.ndarray) -> int:
+    """Number of bits in which two summaries differ, the longer one folded to the shorter one's groups."""
+    while len(one) != len(other):
+        one, other = sorted((one, other), key=len)
+        other = other[: len(other) // 2] ^ other[len(other) // 2 :]
+    return int(np.bitwise_count(one ^ other).sum(dtype=np.int64))
+
+
 def _sizes(width: int):
-    """For each text its set's size and id, and once a batch the shingles that many texts share."""
+    """For each text its set's size, id and summary, and once a batch the shingles that many texts share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, starts = flat_texts(batch["text"])
-            sizes, ids, seen, held = [], [], [], 0
+            sizes, ids, bits, seen, held = [], [], [], [], 0
             shared = []
 
             def count_shared():
@@ -111,6 +142,7 @@ def _sizes(width: int):
                 value, text = shingle_sets(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], width)
                 size, own = set_ids(value, text, b - a)
                 sizes.append(size), ids.append(own), seen.append(value)
+                bits.extend(_fitting_summaries(value, text, size))
                 held += len(value)
                 if held > 4_000_000:
                     count_shared()
@@ -123,6 +155,7 @@ def _sizes(width: int):
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array(np.concatenate(sizes), pa.int64()),
                 "set_id": pa.array(np.concatenate(ids), pa.int64()),
+                "bits": pa.array(bits, pa.binary()),
                 "shared": pa.array([np.concatenate([x for x, _ in shared]).view(np.int64).tolist(), *none], pa.list_(pa.int64())),
                 "often": pa.array([np.concatenate([x for _, x in shared]).tolist(), *none], pa.list_(pa.int64())),
             })
@@ -176,7 +209,7 @@ def _prefixes(frequent: np.ndarray, like: Similarity, buckets: int, common: bool
         order = _Order(frequent)
         for batch in batches:
             data, starts = flat_texts(batch["text"])
-            parts, seen = [], set()
+            parts, seen, short = [], set(), []
             for a, b in chunks(starts):
                 token, text = shingle_sets(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], like.width)
                 size, ids = set_ids(token, text, b - a)
@@ -188,11 +221,16 @@ def _prefixes(frequent: np.ndarray, like: Similarity, buckets: int, common: bool
                 keep = (place < like.prefix(size)[text]) & new[text] & ((rank > 0) == common)
                 n = size[text[keep]]
                 parts.append((token[keep], ids[text[keep]], n.astype(np.int32), place[keep].astype(np.int32)))
+                if common:
+                    short.append(_summaries(token, text, b - a, SHORT_BITS).view(np.int64)[text[keep]])
             if not parts:
                 continue
             token, ids, n, place = (np.concatenate(x) for x in zip(*parts))
             if common:
-                yield pa.RecordBatch.from_pydict({"token": token.view(np.int64), "set_id": ids, "n": n, "place": place})
+                yield pa.RecordBatch.from_pydict(
+                    {"token": token.view(np.int64), "set_id": ids, "n": n, "place": place}
+                    | {f"s{i}": x for i, x in enumerate(np.concatenate(short).T.copy())}
+                )
             else:
                 yield packed(token, {"token": token, "set_id": ids, "n": n, "place": place}, buckets)
 
@@ -304,6 +342,20 @@ def _links_of_block(like: Similarity):
     return run
 
 
+def _maybe_similar(like: Similarity):
+    """Candidate pairs whose summaries differ in no more places than similar sets can."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch["bits"], batch["bits_"])
+            differing = [_differing(*(np.frombuffer(x.as_buffer(), np.uint8) for x in pair)) for pair in pairs]
+            n, m = (batch[c].to_numpy() for c in ("n", "n_"))
+            keep = np.array(differing, np.int64) <= n + m - 2 * like.overlap(n, m)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return run
+
+
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Similarity) -> DataFrame:
     """Which of the candidate pairs (a, b) are similar.
 
@@ -312,7 +364,17 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Similarity)
     """
     spark = docs.sparkSession
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id").select("doc_id")
+    first = F.min_by(F.struct("n_shingles", "bits"), "doc_id")
+    holders = written(
+        sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), first.alias("x"))
+        .select("set_id", "doc_id", F.col("x.n_shingles").alias("n"), "x.bits"),
+        "candidate-sets",
+    )
+    one = holders.select(F.col("set_id").alias("a"), "n", "bits")
+    other = holders.select(F.col("set_id").alias("b"), F.col("n").alias("n_"), F.col("bits").alias("bits_"))
+    pairs = written(pairs.join(one, "a").join(other, "b").mapInArrow(_maybe_similar(like), "a long, b long"), "candidates")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    holders = holders.join(wanted, "set_id", "left_semi").select("doc_id")
     tokens = written(
         docs.join(holders, "doc_id", "left_semi").select("text").mapInArrow(_set_tokens(like.width), "set_id long, tokens binary"),
         "shingle-sets",
@@ -331,6 +393,10 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Similarity)
     return members.join(tokens, "set_id").groupBy("block").applyInArrow(_links_of_block(like), "a long, b long")
 
 
+#: Columns of a short summary, 64 bits each.
+_SHORT = [f"s{i}" for i in range(SHORT_BITS // 64)]
+
+
 def _with_leaders(common: DataFrame) -> DataFrame:
     """Each set of a frequent shingle paired with the least set of that shingle."""
     leader = common.groupBy("token").agg(F.min("set_id").alias("a"))
@@ -348,12 +414,14 @@ def _left_apart(common: DataFrame, found: DataFrame, like: Similarity) -> DataFr
     sizes = own.groupBy("token", "component").agg(F.count(F.lit(1)).alias("sets"))
     main = sizes.groupBy("token").agg(F.max_by("component", F.struct("sets", "component")).alias("main"))
     own = written(own.join(main, "token"), "frequent-shingles")
-    left = own.where("component != main").select("token", *(F.col(c).alias(f"{c}_") for c in ("set_id", "n", "place", "component")))
+    left = own.where("component != main").select("token", *(F.col(c).alias(f"{c}_") for c in ("set_id", "n", "place", "component", *_SHORT)))
     needed = F.ceil(F.lit(like.percent) * (F.col("n") + F.col("n_")) / F.lit(100 + like.percent))
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_"))) for c in _SHORT), F.lit(0))
     return (
         left.join(own, "token")
         .where((F.col("component") != F.col("component_")) & ((F.col("component") == F.col("main")) | (F.col("set_id_") < F.col("set_id"))))
         .where(F.least(F.col("n") - F.col("place"), F.col("n_") - F.col("place_")) >= needed)
+        .where(differing <= F.col("n") + F.col("n_") - 2 * needed)
         .select(F.least("set_id", "set_id_").alias("a"), F.greatest("set_id", "set_id_").alias("b"))
         .distinct()
     )
@@ -367,7 +435,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     """
     spark, docs = docs.sparkSession, docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
     sets = written(
-        docs.mapInArrow(_sizes(like.width), "doc_id long, n_shingles long, set_id long, shared array<long>, often array<long>"),
+        docs.mapInArrow(_sizes(like.width), "doc_id long, n_shingles long, set_id long, bits binary, shared array<long>, often array<long>"),
         "shingle-set-ids",
     )
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
@@ -376,7 +444,8 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     packed_schema = "bucket int, token binary, set_id binary, n binary, place binary"
     rare = docs.mapInArrow(_prefixes(frequent, like, buckets, False), packed_schema)
     rare = rare.groupBy("bucket").applyInArrow(_pairs_of_bucket(like), "a long, b long")
-    common = written(docs.mapInArrow(_prefixes(frequent, like, buckets, True), "token long, set_id long, n int, place int").distinct(), "frequent-shingles")
+    common_schema = "token long, set_id long, n int, place int, " + ", ".join(f"{c} long" for c in _SHORT)
+    common = written(docs.mapInArrow(_prefixes(frequent, like, buckets, True), common_schema).distinct(), "frequent-shingles")
     pairs = written(rare.unionByName(_with_leaders(common)).distinct(), "candidates")
     links = written(_links(docs, sets, pairs, like), "links")
     found = components(links)

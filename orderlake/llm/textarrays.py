@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once, so that the arrays made from them stay small. A longer
 #: text is handled whole, on its own.
 CHUNK_BYTES = 1 << 20
+#: Most texts handled at once.
+CHUNK_TEXTS = 2048
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -40,11 +42,11 @@ def flat_texts(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def chunks(starts: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about ``limit`` bytes together; every text is in one range."""
+    """Ranges of at most CHUNK_TEXTS texts, of about ``limit`` bytes together; every text is in one range."""
     first, count = 0, len(starts) - 1
     while first < count:
         last = int(np.searchsorted(starts, starts[first] + limit, "right")) - 1
-        last = min(max(last, first + 1), count)
+        last = min(max(last, first + 1), first + CHUNK_TEXTS, count)
         yield first, last
         first = last
 
