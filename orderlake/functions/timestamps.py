@@ -75,6 +75,15 @@ def parse_order_timestamps(df, strict: bool = False, columns=PARSED_ORDER_COLUMN
     return df.withColumns({name: parse_timestamp(name, strict=strict) for name in columns})
 
 
+def require_order_timestamps(df, columns=PARSED_ORDER_COLUMNS) -> None:
+    """Fail if any of the order timestamps does not parse.
+
+    A job of its own: an error raised by a column alone is lost when that column is not
+    read, as in a count.
+    """
+    df.agg(*(F.max(parse_timestamp(name, strict=True)) for name in columns)).collect()
+
+
 def format_order_timestamps(df, columns=PARSED_ORDER_COLUMNS):
     """Normalise the order timestamp columns to text in place."""
     return df.withColumns({name: normalize_timestamp_text(name) for name in columns})

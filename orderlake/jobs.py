@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake import session as sess
 from orderlake.functions import timestamps as ts
@@ -60,11 +61,17 @@ def silver_parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_orders_partitioned(
     spark: SparkSession, tables_dir: str, partition_by: str = "order_status"
 ) -> DataFrame:
-    """Write silver partitioned by one column, then read the whole dataset back."""
+    """Write silver partitioned by one column, then read the whole dataset back.
+
+    Folders are named after a marked copy of the column, because a folder name cannot tell
+    empty text from NULL; the column itself stays in the files.
+    """
     silver = build_silver(load_source_tables(spark, tables_dir))
     path = f"{sess.new_run_dir(spark, 'silver-partitioned')}/orders"
-    overwrite_parquet(silver, path, partition_by=partition_by)
-    return read_parquet_dataset(spark, path, schema=silver.schema)
+    folder = f"{partition_by}_folder"
+    marked = silver.withColumn(folder, F.concat(F.lit("="), F.col(partition_by).cast("string")))
+    overwrite_parquet(marked, path, partition_by=folder)
+    return read_parquet_dataset(spark, path, schema=silver.schema).select(silver.columns)
 
 
 @sess.with_settings
@@ -79,7 +86,7 @@ def delivered_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 @sess.with_settings
 def silver_preview_rows(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Any ``n`` silver rows, for inspection (the limit is the feature)."""
-    return read_parquet_dataset(spark, write_silver_from_tables(spark, tables_dir)).limit(n)
+    return build_silver(load_source_tables(spark, tables_dir)).limit(n)
 
 
 # --- join stages ------------------------------------------------------------------------
@@ -130,7 +137,9 @@ def order_timestamps_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 @sess.with_settings
 def order_timestamps_parse_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three order timestamps parsed strictly: a bad value fails the job."""
-    return ts.parse_order_timestamps(read_table(spark, tables_dir, "shop_orders"), strict=True)
+    orders = read_table(spark, tables_dir, "shop_orders")
+    ts.require_order_timestamps(orders)
+    return ts.parse_order_timestamps(orders, strict=True)
 
 
 @sess.with_settings

@@ -58,10 +58,10 @@ def late_delivery_share(t: SourceTables) -> DataFrame:
 
 
 def seller_delivery_performance(t: SourceTables) -> DataFrame:
-    """Per seller: delivered orders with a delivery time that hold one of its lines, and
-    the average and longest delivery days over those orders (each order once)."""
+    """Per seller: delivered orders that hold one of its lines, each once, and their average
+    and longest delivery days. Orders without a delivery time count but have no days."""
     pairs = t.order_lines.select("order_id", "seller_id").distinct()
-    orders = _delivered_orders(t).where(F.col("days").isNotNull()).select("order_id", "days")
+    orders = _delivered_orders(t).select("order_id", "days")
     return (
         pairs.join(orders, "order_id")
         .groupBy("seller_id")
@@ -74,9 +74,9 @@ def seller_delivery_performance(t: SourceTables) -> DataFrame:
 
 
 def category_revenue_by_month(t: SourceTables) -> DataFrame:
-    """Per English category and purchase month: line rows, revenue and freight.
+    """Per English category and purchase month: lines, revenue and freight.
 
-    Lines count once each (not once per payment); lines of unknown orders are left out;
+    Lines count once each (not once per payment, nor again for copies of their row); lines of unknown orders are left out;
     untranslated categories and unparseable purchase times give NULL groups.
     """
     lookups = bounded_broadcasts(
@@ -92,7 +92,8 @@ def category_revenue_by_month(t: SourceTables) -> DataFrame:
         F.first(F.date_format(ts.parse_timestamp("order_purchase_timestamp"), "yyyy-MM")).alias("purchase_month")
     )
     lines = (
-        t.order_lines.select("order_id", "product_id", "price", "freight_value")
+        t.order_lines.dropDuplicates(["order_id", "order_item_id"])
+        .select("order_id", "product_id", "price", "freight_value")
         .join(lookups["products"], "product_id", "left")
         .join(lookups["translations"], "product_category_name", "left")
     )

@@ -33,7 +33,6 @@ SELECT pairs.seller_id,
        avg(o.days) AS avg_delivery_days,
        CAST(max(o.days) AS INTEGER) AS max_delivery_days
 FROM pairs JOIN o ON o.order_id = pairs.order_id
-WHERE o.days IS NOT NULL
 GROUP BY pairs.seller_id
 """
 
@@ -47,7 +46,7 @@ SELECT t.product_category_name_english, m.purchase_month,
        CAST(count(*) AS BIGINT) AS line_rows,
        round(sum(l.price), 2) AS revenue,
        round(sum(l.freight_value), 2) AS freight
-FROM order_lines l
+FROM (SELECT DISTINCT ON (order_id, order_item_id) * FROM order_lines) l
 JOIN m ON m.order_id = l.order_id
 LEFT JOIN catalog_products p ON p.product_id = l.product_id
 LEFT JOIN category_names t ON t.product_category_name = p.product_category_name
