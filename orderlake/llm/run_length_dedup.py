@@ -157,7 +157,7 @@ def _packed_pieces(length: int, crowded: np.ndarray, buckets: int):
                 spread = mix(doc.view(np.uint64) if known else anchor)[keep]
                 columns = {"anchor": anchor, "content": content, "doc": doc, "at": at, "windows": windows}
                 out = packed(spread, {c: x[keep] for c, x in columns.items()}, buckets)
-                yield out.append_column("known", pa.array([known] * len(out)))
+                yield out.append_column("known", pa.array([known] * len(out), pa.bool_()))
 
     return run
 
