@@ -1,190 +1,105 @@
-"""Left-join operators that hold up on skewed, growing data.
-
-Three tools, used by the silver build:
-
-``bounded_broadcasts``
-    Broadcast a lookup side only after proving, with a bounded take, that it holds at most
-    a given number of rows. Larger sides fall back to a shuffle join; with adaptive
-    execution on, a hot key on the preserved (left) side of that join is split at run time.
-
-``detect_hot_keys``
-    Estimate from a seeded sample which join keys hold so many rows on the *right* side of
-    a left join that one task would have to emit all of their pairs. The result is a
-    bounded list (``max_keys``), safe to hold on the driver and to inline in a plan.
-
-``fanout_left_join``
-    ``left`` left-joined to several right sides on one key, each right side possibly
-    holding many rows per key (an order's payments and its lines). The result keeps every
-    pair (payments x lines per order). For hot keys the work is spread over a grid of
-    cells: each right side scatters its rows of a hot key over ``buckets`` cells along its
-    own axis and copies them along the other axes, while the left row is copied into every
-    cell. Each pair then meets in exactly one cell. Cells in which a hot side found no row
-    emit a NULL-padded row that is not part of the answer and is filtered out; every hot
-    key has rows on its hot side, so no genuine row is lost. Cold keys use cell 0 and join
-    exactly as a plain left join. All joins share the key ``(key, cell)``, so the chain
-    shuffles each input once and the intermediate result is never re-shuffled.
+"""Left joins that keep every pair of rows of a key and hold up when a key has very many.
+
+``fanout_left_join`` joins one table to several right sides on one key, each possibly with
+many rows per key (an order's payments and its lines), and keeps every combination. A key
+with thousands of rows on two sides has millions of combinations, which adaptive execution
+cannot divide between tasks, as it never splits the right side of a left join. So such keys
+are spread over cells: each right side deals its rows of the key to groups of bounded size,
+a cell is one group of each side, and every combination of rows meets in exactly one cell.
+
+``hot_keys`` finds these keys from samples. They stay a table throughout, so there may be
+any number of them, and whether to broadcast it is left to Spark. What it finds only steers
+how the work is spread: the result is that of plain left joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 CELL = "_cell"
+GROUPS = "_groups"
 SALT = "_salt"
 MARK = "_matched"
 
 
-def more_rows_than(df: DataFrame, n: int) -> bool:
-    """True if ``df`` has more than ``n`` rows, reading no more than needed to tell.
+def hot_keys(samples: Sequence[tuple[DataFrame, float]], key: str, min_rows: int, group_rows: int) -> DataFrame:
+    """Keys with more than about ``min_rows`` rows on a side, and each side's number of groups.
 
-    ``offset(n).limit(1).collect()`` runs as an incremental take: Spark scans one
-    partition, then progressively more, and stops as soon as ``n + 1`` rows are found. The
-    rows stay in the JVM; at most one reaches Python. A large side is proven large after a
-    few partitions, and a small one is read whole.
+    ``samples`` gives for each side some of its rows and the fraction of all rows that they
+    are; ``min_rows`` times that fraction should be ten or so, or chance decides. The result
+    has ``key`` and, for side ``i``, ``_groups<i>``, so that a group has about ``group_rows``
+    rows. Smaller groups spread a key more evenly, but its rows are repeated more often
+    before the join.
     """
-    return len(df.select(F.lit(1).alias("one")).offset(n).limit(1).collect()) > 0
-
-
-def larger_than(sides: dict[str, tuple[DataFrame, int]]) -> dict[str, bool]:
-    """``more_rows_than`` for each ``(df, n)`` side, the probes running concurrently."""
-    if not sides:
-        return {}
-    with ThreadPoolExecutor(max_workers=min(8, len(sides))) as pool:
-        futures = {name: pool.submit(more_rows_than, df, n) for name, (df, n) in sides.items()}
-        return {name: future.result() for name, future in futures.items()}
-
-
-def broadcast_if_small(df: DataFrame, large: bool) -> DataFrame:
-    """``df`` hinted for broadcast unless it was found larger than its row bound."""
-    return df if large else F.broadcast(df)
-
-
-def bounded_broadcasts(sides: dict[str, DataFrame], max_rows: int) -> dict[str, DataFrame]:
-    """Mark each side for broadcast if it has at most ``max_rows`` rows."""
-    large = larger_than({name: (df, max_rows) for name, df in sides.items()})
-    return {name: broadcast_if_small(df, large[name]) for name, df in sides.items()}
-
-
-def detect_hot_keys(
-    sides: Sequence[DataFrame],
-    key: str,
-    *,
-    min_rows: int,
-    sample_fraction: float | Sequence[float] = 0.01,
-    presampled: bool = False,
-    max_keys: int = 1000,
-    seed: int = 17,
-) -> list[list]:
-    """For each side, the keys estimated to hold at least ``min_rows`` rows.
-
-    One job samples the key column of every side (Bernoulli, seeded), counts rows per key
-    and keeps keys whose scaled count reaches ``min_rows``; at most ``max_keys`` per side,
-    the largest first. With ``presampled=True`` the sides already are samples (for
-    example a subset of a dataset's files) holding ``sample_fraction`` of their rows, and
-    are counted as they are. The choice only steers how the work is spread: any list of
-    keys present on their side gives the same join result.
-    """
-    fractions = (
-        [float(sample_fraction)] * len(sides)
-        if isinstance(sample_fraction, (int, float))
-        else [float(f) for f in sample_fraction]
-    )
-    probes = []
-    for i, side in enumerate(sides):
-        keys = side.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
-        if not presampled:
-            keys = keys.sample(fraction=fractions[i], seed=seed + i)
-        threshold = max(1.0, min_rows * fractions[i])
-        probes.append(keys.select(F.lit(i).alias("side"), "k", F.lit(threshold).alias("threshold")))
-    counted = (
-        reduce(DataFrame.unionAll, probes)
-        .groupBy("side", "k")
-        .agg(F.count("*").alias("n"), F.first("threshold").alias("threshold"))
-        .where(F.col("n") >= F.col("threshold"))
+    names = [f"{GROUPS}{i}" for i in range(len(samples))]
+    rows = reduce(
+        DataFrame.unionAll,
+        [
+            side.select(key, *(F.lit(1 / fraction if i == j else 0.0).alias(c) for j, c in enumerate(names)))
+            for i, (side, fraction) in enumerate(samples)
+        ],
     )
-    by_size = Window.partitionBy("side").orderBy(F.desc("n"))
-    ranked = counted.withColumn("r", F.row_number().over(by_size)).where(F.col("r") <= max_keys)
-    hot: list[list] = [[] for _ in sides]
-    for row in ranked.select("side", "k").collect():
-        hot[row["side"]].append(row["k"])
-    return hot
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(*(F.sum(c).alias(c) for c in names))
+    hot = counts.where(reduce(Column.__or__, [F.col(c) > min_rows for c in names]))
+    return hot.select(key, *(F.greatest(F.ceil(F.col(c) / group_rows), F.lit(1)).alias(c) for c in names))
 
 
-def add_salt(df: DataFrame, buckets: int, seed: int) -> DataFrame:
-    """Attach a random bucket in ``[0, buckets)`` to every row.
+def add_salt(df: DataFrame, seed: int) -> DataFrame:
+    """Attach a random number to every row, by which hot keys are dealt to groups.
 
     Call this right after the scan of a right side: a file scan returns rows in a fixed
-    order per split, so a re-run task draws the same buckets and the shuffle stays
+    order per split, so a task that runs again draws the same numbers and the shuffle stays
     consistent when an executor is lost.
     """
-    return df.withColumn(SALT, F.floor(F.rand(seed) * buckets).cast("int"))
+    return df.withColumn(SALT, F.floor(F.rand(seed) * (1 << 30)))
 
 
-def _flag(key: str, hot: Sequence) -> Column:
-    if not hot:
-        return F.lit(False)
-    return F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
+def _copies(number: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), number.cast("bigint") - 1))
 
 
 def fanout_left_join(
-    left: DataFrame,
-    rights: Sequence[DataFrame],
-    key: str,
-    hot: Sequence[Sequence] | None = None,
-    buckets: int = 16,
+    left: DataFrame, rights: Sequence[DataFrame], key: str, hot: DataFrame | None = None
 ) -> DataFrame:
     """``left`` left-joined to every side in ``rights`` on ``key``, in order.
 
-    ``hot[i]`` lists keys to spread for side ``i``; every listed key must have at least
-    one row in side ``i`` (keys found by ``detect_hot_keys`` do), and a side with hot keys
-    must carry the ``_salt`` column from ``add_salt``. Without hot keys this is a plain
-    chain of left joins.
+    ``hot`` is a result of ``hot_keys`` for the same sides, which must then carry the column
+    of ``add_salt``. Without it this is a plain chain of left joins. Either way each input is
+    shuffled once by the join key, and the intermediate result isn't shuffled again. With
+    ``hot`` the number of partitions is fixed: adaptive execution would judge the cells by
+    their few input bytes, not by what they give, and merge them into one task.
     """
-    hot = [list(h) for h in (hot or [[] for _ in rights])]
-    if not any(hot):
-        out = left
-        for right in rights:
-            out = out.join(right.drop(SALT), key, "left")
-        return out
-
-    n = len(rights)
-    stride = [buckets**j for j in range(n)]
-    flags = [_flag(key, h) for h in hot]
-    sizes = [F.when(f, F.lit(buckets)).otherwise(F.lit(1)) for f in flags]
-
-    def grid(dims: list[int]) -> Column:
-        """All cells over the axes in ``dims``, as an array of partial cell numbers."""
-        total = reduce(lambda a, b: a * b, [sizes[j] for j in dims], F.lit(1))
-
-        def decode(i: Column) -> Column:
-            parts, rest = [], i
-            for j in dims:
-                parts.append((rest % sizes[j]) * F.lit(stride[j]))
-                rest = F.floor(rest / sizes[j]).cast("int")
-            return reduce(lambda a, b: a + b, parts, F.lit(0))
-
-        return F.transform(F.sequence(F.lit(0), total - F.lit(1)), decode)
-
-    out = left.withColumn(CELL, F.explode(grid(list(range(n)))))
-    for j, right in enumerate(rights):
-        own = F.when(flags[j], F.col(SALT)).otherwise(F.lit(0)) if hot[j] else F.lit(0)
-        others = [m for m in range(n) if m != j]
+    if hot is None:
+        return reduce(lambda out, right: out.join(right.drop(SALT), key, "left"), rights, left)
+
+    names = [f"{GROUPS}{i}" for i in range(len(rights))]
+    groups = [F.coalesce(F.col(c), F.lit(1)) for c in names]
+
+    def product(some: list[Column]) -> Column:
+        return reduce(Column.__mul__, some, F.lit(1))
+
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = left.join(hot, key, "left").withColumn(CELL, _copies(product(groups))).repartition(tasks, key, CELL)
+    for i, right in enumerate(rights):
+        # Cells are numbered with the first side's group as the lowest digit.
+        lower, higher = product(groups[:i]), product(groups[i + 1 :])
+        own = F.pmod(F.col(SALT), groups[i])
+        copy = F.col(CELL)
+        cell = copy % lower + lower * (own + groups[i] * F.floor(copy / lower))
         spread = (
-            right.withColumn(CELL, F.explode(F.transform(grid(others), lambda c: c + own * F.lit(stride[j]))))
-            .drop(SALT)
-            .withColumn(f"{MARK}{j}", F.lit(True))
+            right.join(hot, key, "left")
+            .withColumn(CELL, _copies(lower * higher))
+            .withColumn(CELL, cell)
+            .drop(SALT, *names)
+            .withColumn(f"{MARK}{i}", F.lit(True))
+            .repartition(tasks, key, CELL)
         )
         out = out.join(spread, [key, CELL], "left")
 
-    keep = reduce(
-        lambda a, b: a & b,
-        [~(flags[j] & F.col(f"{MARK}{j}").isNull()) for j in range(n) if hot[j]],
-        F.lit(True),
-    )
-    return out.where(keep).drop(CELL, *[f"{MARK}{j}" for j in range(n)])
+    # A side with several groups has rows of the key, so a cell without any isn't an answer.
+    empty = [(groups[i] > 1) & F.col(f"{MARK}{i}").isNull() for i in range(len(rights))]
+    return out.where(~reduce(Column.__or__, empty)).drop(CELL, *names, *(f"{MARK}{i}" for i in range(len(rights))))

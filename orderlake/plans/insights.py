@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import timestamps as ts
 from orderlake.functions.status import is_delivered
-from orderlake.operators.joins import bounded_broadcasts
 from orderlake.plans.silver import translation_lookup
 from orderlake.sources.tables import SourceTables
 
-LOOKUP_BROADCAST_ROWS = 100_000
-
 
 def _delivered_orders(t: SourceTables) -> DataFrame:
     """One row per delivered order_id with its parsed times and delivery days."""
@@ -45,9 +42,7 @@ def late_delivery_share(t: SourceTables) -> DataFrame:
     customer is unknown fall in the NULL state.
     """
     orders = _delivered_orders(t).where(F.col("delivered").isNotNull() & F.col("estimated").isNotNull())
-    customers = bounded_broadcasts(
-        {"c": t.customers.select("customer_id", "customer_state")}, LOOKUP_BROADCAST_ROWS
-    )["c"]
+    customers = t.customers.select("customer_id", "customer_state")
     late = F.to_date("delivered") > F.to_date("estimated")
     return (
         orders.join(customers, "customer_id", "left")
@@ -76,26 +71,20 @@ def seller_delivery_performance(t: SourceTables) -> DataFrame:
 def category_revenue_by_month(t: SourceTables) -> DataFrame:
     """Per English category and purchase month: lines, revenue and freight.
 
-    Lines count once each (not once per payment, nor again for copies of their row); lines of unknown orders are left out;
-    untranslated categories and unparseable purchase times give NULL groups.
+    Lines count once each (not once per payment, nor again for copies of their row); lines of
+    unknown orders are left out; untranslated categories and unparseable purchase times give
+    NULL groups.
     """
-    lookups = bounded_broadcasts(
-        {
-            "products": t.products.select("product_id", "product_category_name"),
-            "translations": translation_lookup(t.translations).select(
-                "product_category_name", "product_category_name_english"
-            ),
-        },
-        LOOKUP_BROADCAST_ROWS,
-    )
+    products = t.products.select("product_id", "product_category_name")
+    translations = translation_lookup(t.translations).select("product_category_name", "product_category_name_english")
     months = t.orders.groupBy("order_id").agg(
         F.first(F.date_format(ts.parse_timestamp("order_purchase_timestamp"), "yyyy-MM")).alias("purchase_month")
     )
     lines = (
         t.order_lines.dropDuplicates(["order_id", "order_item_id"])
         .select("order_id", "product_id", "price", "freight_value")
-        .join(lookups["products"], "product_id", "left")
-        .join(lookups["translations"], "product_category_name", "left")
+        .join(products, "product_id", "left")
+        .join(translations, "product_category_name", "left")
     )
     return (
         lines.join(months, "order_id")

@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import timestamps as ts
 from orderlake.functions.status import is_delivered
-from orderlake.operators.joins import bounded_broadcasts
 from orderlake.plans.silver import translation_lookup
 from orderlake.sources.tables import SourceTables
 
-LOOKUP_BROADCAST_ROWS = 100_000
-
 
 def _at_least_one(c: str) -> F.Column:
     return F.greatest(F.col(c), F.lit(1))
@@ -111,9 +108,7 @@ def untranslated_categories(products: DataFrame, translations: DataFrame) -> Dat
     their plain spelling is translated. A name whose entry has a NULL English text is
     matched and so is not listed.
     """
-    lookup = bounded_broadcasts(
-        {"t": translation_lookup(translations).select("product_category_name")}, LOOKUP_BROADCAST_ROWS
-    )["t"]
+    lookup = translation_lookup(translations).select("product_category_name")
     named = products.where(F.col("product_category_name").isNotNull())
     return (
         named.join(lookup, "product_category_name", "left_anti")
@@ -128,22 +123,17 @@ def join_coverage(t: SourceTables) -> DataFrame:
     Lines are flagged per lookup (product, seller, translation matched), aggregated per
     order, and each order row is weighted by how many silver rows it yields.
     """
-    lookups = bounded_broadcasts(
-        {
-            "customers": t.customers.select("customer_id", F.lit(True).alias("has_customer")),
-            "products": t.products.select("product_id", "product_category_name", F.lit(True).alias("has_product")),
-            "sellers": t.sellers.select("seller_id", F.lit(True).alias("has_seller")),
-            "translations": translation_lookup(t.translations).select(
-                "product_category_name", F.lit(True).alias("has_translation")
-            ),
-        },
-        LOOKUP_BROADCAST_ROWS,
+    customers = t.customers.select("customer_id", F.lit(True).alias("has_customer"))
+    products = t.products.select("product_id", "product_category_name", F.lit(True).alias("has_product"))
+    sellers = t.sellers.select("seller_id", F.lit(True).alias("has_seller"))
+    translations = translation_lookup(t.translations).select(
+        "product_category_name", F.lit(True).alias("has_translation")
     )
     flagged_lines = (
         t.order_lines.select("order_id", "product_id", "seller_id")
-        .join(lookups["products"], "product_id", "left")
-        .join(lookups["sellers"], "seller_id", "left")
-        .join(lookups["translations"], "product_category_name", "left")
+        .join(products, "product_id", "left")
+        .join(sellers, "seller_id", "left")
+        .join(translations, "product_category_name", "left")
     )
     per_order_lines = flagged_lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("L"),
@@ -152,7 +142,7 @@ def join_coverage(t: SourceTables) -> DataFrame:
         F.count_if(F.col("has_translation").isNull()).alias("L_untranslated"),
     )
     per_order_pays = t.payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("P"))
-    order_rows = t.orders.select("order_id", "customer_id").join(lookups["customers"], "customer_id", "left")
+    order_rows = t.orders.select("order_id", "customer_id").join(customers, "customer_id", "left")
     per_order = order_rows.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_if(F.col("has_customer").isNull()).alias("copies_without_customer"),

@@ -9,9 +9,9 @@ Plan shape, chosen for large inputs:
 
 1. Lines are enriched first -- lines LEFT JOIN products, sellers, translations. These
    joins touch only the lines table, not the payments x lines fan-out, so the fan-out
-   is never shuffled by product or seller. Lookup sides are broadcast only after a row
-   bound is proven; otherwise they are shuffle-joined and adaptive execution splits a hot
-   product or seller on the lines side.
+   is never shuffled by product or seller. Spark broadcasts a lookup side if its size in
+   bytes allows; otherwise adaptive execution splits a hot product or seller on the lines
+   side.
 2. Orders are parsed and joined to customers on ``customer_id``.
 3. Orders, payments and enriched lines meet in one ``order_id`` co-partitioned join, in
    which orders with very many payments or lines are spread over several tasks
@@ -31,13 +31,8 @@ from pyspark.sql import DataFrame
 
 from orderlake.functions import timestamps as ts
 from orderlake.operators.columns import drop_if_present
-from orderlake.operators.joins import (
-    add_salt,
-    broadcast_if_small,
-    detect_hot_keys,
-    fanout_left_join,
-    larger_than,
-)
+from orderlake.operators.joins import add_salt, fanout_left_join, hot_keys
+from orderlake.session import new_run_dir
 from orderlake.sources.tables import SourceTables
 
 ORDER_COLUMNS = [
@@ -100,17 +95,16 @@ COMPAT_COLUMNS = [
 class JoinOptions:
     """Tuning of the silver joins. Defaults suit a cluster; none changes the result.
 
-    lookup_broadcast_rows: customers, products, sellers and translations are broadcast
-        when they hold at most this many rows (checked by a bounded take).
-    hot_key_rows: an order with at least this many payment or line rows (estimated from
-        a sample) is spread over ``hot_key_buckets`` tasks per side.
+    hot_key_rows: an order with more payments or lines than this is spread over tasks.
+    group_rows: its payments and its lines are dealt to groups of about this size, and each
+        pair of groups is joined on its own.
+    hot_key_sample: the share of payments and lines from which such orders are found.
     detect_hot_keys: set False to skip the sampling job (and the spreading).
     """
 
-    lookup_broadcast_rows: int = 100_000
-    hot_key_rows: int = 200_000
+    hot_key_rows: int = 1_000
+    group_rows: int = 100
     hot_key_sample: float = 0.01
-    hot_key_buckets: int = 16
     detect_hot_keys: bool = True
     seed: int = 29
 
@@ -124,16 +118,22 @@ def translation_lookup(translations: DataFrame) -> DataFrame:
 class OrderSides:
     """Everything order rows are joined to, prepared for the joins.
 
-    ``customers`` is the customer lookup (hinted for broadcast when proven small);
-    ``rights`` are the fan-out sides joined on ``order_id`` -- payments, then lines
-    already enriched with products, sellers and translations -- carrying ``_salt`` when
-    ``hot`` lists orders to spread.
+    ``customers`` is the customer lookup; ``rights`` are the fan-out sides joined on
+    ``order_id`` -- payments, then lines already enriched with products, sellers and
+    translations -- carrying ``_salt`` when there are orders to spread, the table ``hot``.
     """
 
     customers: DataFrame
     rights: list[DataFrame]
-    hot: list[list]
-    buckets: int
+    hot: DataFrame | None
+
+
+def _written_hot_orders(hot: DataFrame) -> DataFrame | None:
+    """``hot`` as a written table, whose size Spark knows when it plans the joins; None if empty."""
+    path = f"{new_run_dir(hot.sparkSession, 'hot-orders')}/orders"
+    hot.write.parquet(path)
+    hot = hot.sparkSession.read.schema(hot.schema).parquet(path)
+    return None if hot.isEmpty() else hot
 
 
 def prepare_sides(
@@ -142,7 +142,7 @@ def prepare_sides(
     opts: JoinOptions | None = None,
     key_samples: list[tuple[DataFrame, float]] | None = None,
 ) -> OrderSides:
-    """Probe sizes, find hot orders and enrich the lines, for joins through ``upto``.
+    """Find hot orders and enrich the lines, for joins through ``upto``.
 
     ``key_samples`` optionally gives, for payments and lines, a cheaper sample of each
     (for example a subset of its files) and the fraction of rows it holds; hot orders
@@ -159,34 +159,16 @@ def prepare_sides(
     lookups = {k: v for k, v in lookups.items() if k in stages}
     rights = [t.payments] + ([t.order_lines] if "lines" in stages else []) if "payments" in stages else []
 
-    # Bounded takes prove which lookups are small enough to broadcast and whether the
-    # fan-out sides are large enough for any order to reach the hot-key threshold.
-    probes = {k: (v, opts.lookup_broadcast_rows) for k, v in lookups.items()}
-    if opts.detect_hot_keys:
-        probes.update({f"fanout{i}": (r, max(opts.hot_key_rows - 1, 0)) for i, r in enumerate(rights)})
-    large = larger_than(probes)
-    lookups = {k: broadcast_if_small(v, large[k]) for k, v in lookups.items()}
-
-    hot = [[] for _ in rights]
-    if opts.detect_hot_keys and any(large[f"fanout{i}"] for i in range(len(rights))):
-        if key_samples:
-            samples = key_samples[: len(rights)]
-            hot = detect_hot_keys(
-                [df for df, _ in samples],
-                "order_id",
-                min_rows=opts.hot_key_rows,
-                sample_fraction=[fraction for _, fraction in samples],
-                presampled=True,
-            )
-        else:
-            hot = detect_hot_keys(
-                rights,
-                "order_id",
-                min_rows=opts.hot_key_rows,
-                sample_fraction=opts.hot_key_sample,
-                seed=opts.seed,
-            )
-    rights = [add_salt(r, opts.hot_key_buckets, opts.seed + i) if hot[i] else r for i, r in enumerate(rights)]
+    hot = None
+    if rights and opts.detect_hot_keys:
+        samples = key_samples or [
+            (r.select("order_id").sample(opts.hot_key_sample, seed=opts.seed + i), opts.hot_key_sample)
+            for i, r in enumerate(rights)
+        ]
+        found = hot_keys(samples[: len(rights)], "order_id", opts.hot_key_rows, opts.group_rows)
+        hot = _written_hot_orders(found)
+    if hot is not None:
+        rights = [add_salt(r, opts.seed + i) for i, r in enumerate(rights)]
 
     if "lines" in stages:
         enriched = rights[1]
@@ -198,7 +180,7 @@ def prepare_sides(
             enriched = enriched.join(lookups["translations"], "product_category_name", "left")
         rights[1] = enriched
 
-    return OrderSides(lookups["customers"], rights, hot, opts.hot_key_buckets)
+    return OrderSides(lookups["customers"], rights, hot)
 
 
 def materialize_sides(sides: OrderSides, folder: str) -> OrderSides:
@@ -206,14 +188,14 @@ def materialize_sides(sides: OrderSides, folder: str) -> OrderSides:
 
     A job that joins many batches of orders to the same sides (a stream) then scans the
     prepared tables instead of re-running the lookup joins for every batch, and the
-    random buckets of hot orders are fixed on storage.
+    random groups of hot orders are fixed on storage.
     """
     rights = []
     for i, side in enumerate(sides.rights):
         path = f"{folder.rstrip('/')}/side{i}"
         side.write.mode("overwrite").parquet(path)
         rights.append(side.sparkSession.read.parquet(path))
-    return OrderSides(sides.customers, rights, sides.hot, sides.buckets)
+    return OrderSides(sides.customers, rights, sides.hot)
 
 
 def join_prepared(orders: DataFrame, sides: OrderSides) -> DataFrame:
@@ -221,7 +203,7 @@ def join_prepared(orders: DataFrame, sides: OrderSides) -> DataFrame:
     left = orders.join(sides.customers, "customer_id", "left")
     if not sides.rights:
         return left
-    return fanout_left_join(left, sides.rights, "order_id", sides.hot, buckets=sides.buckets)
+    return fanout_left_join(left, sides.rights, "order_id", sides.hot)
 
 
 def join_orders(t: SourceTables, upto: str = "translations", opts: JoinOptions | None = None) -> DataFrame:

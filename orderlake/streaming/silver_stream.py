@@ -10,11 +10,10 @@ with ``read_stream_output``.
 The static sides are prepared once when the query starts (``plans.silver.prepare_sides``);
 given ``prepared_dir``, the payments and the enriched lines are written there as Parquet,
 so batches scan two prepared tables instead of re-running the product, seller and
-translation joins. Within a batch, when the batch's distinct order ids are proven few
-(``batch_key_broadcast_rows``), the prepared sides are first narrowed to those orders by
-a semi-join against the broadcast ids: the large static tables are then scanned but not
-shuffled, and only the matching payments and lines move. A larger batch falls back to the
-plain joins.
+translation joins. Within a batch, customers and the prepared sides are first narrowed by
+semi-joins to what the batch's orders refer to. The batch is cached and counted before, so
+Spark knows its size in bytes: it broadcasts the ids of a small batch, and the large static
+tables are then scanned but not shuffled.
 
 No watermark is set: there is no windowed state to expire, so late rows (old purchase
 times arriving after newer ones) are joined and kept like any other.
@@ -24,11 +23,9 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake import schemas
-from orderlake.operators.joins import more_rows_than
 from orderlake.plans.silver import (
     SILVER_COLUMNS,
     JoinOptions,
@@ -54,30 +51,18 @@ def order_stream(
     return reader.load(source)
 
 
-def narrow_sides(sides: OrderSides, orders: DataFrame, max_keys: int) -> OrderSides:
-    """``sides`` restricted to the order ids of ``orders`` when those ids are few.
-
-    The ids are broadcast only after a bounded take proves there are at most
-    ``max_keys`` of them; otherwise the sides are returned unchanged.
-    """
-    keys = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    if more_rows_than(keys, max_keys):
-        return sides
-    ids = F.broadcast(keys)
-    rights = [side.join(ids, "order_id", "left_semi") for side in sides.rights]
-    return OrderSides(sides.customers, rights, sides.hot, sides.buckets)
+def narrow_sides(sides: OrderSides, orders: DataFrame) -> OrderSides:
+    """``sides`` restricted to the customers, payments and lines that ``orders`` refer to."""
+    customers = sides.customers.join(orders.select("customer_id"), "customer_id", "left_semi")
+    rights = [side.join(orders.select("order_id"), "order_id", "left_semi") for side in sides.rights]
+    return OrderSides(customers, rights, sides.hot)
 
 
 def silver_batch(
-    static: SourceTables,
-    orders: DataFrame,
-    sides: OrderSides,
-    opts: JoinOptions | None = None,
-    batch_key_broadcast_rows: int = 1_000_000,
+    static: SourceTables, orders: DataFrame, sides: OrderSides, opts: JoinOptions | None = None
 ) -> DataFrame:
     """The silver rows of one batch of order rows, joined to the prepared sides."""
-    narrowed = narrow_sides(sides, orders, batch_key_broadcast_rows)
-    return build_silver(static.with_(orders=orders), opts=opts, sides=narrowed)
+    return build_silver(static.with_(orders=orders), opts=opts, sides=narrow_sides(sides, orders))
 
 
 def read_stream_output(spark: SparkSession, output: str) -> DataFrame:
@@ -96,7 +81,6 @@ def start_silver_stream(
     available_now: bool = True,
     opts: JoinOptions | None = None,
     prepared_dir: str | None = None,
-    batch_key_broadcast_rows: int = 1_000_000,
 ) -> StreamingQuery:
     """Start writing silver rows for new order files under ``output``.
 
@@ -111,7 +95,8 @@ def start_silver_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rows = silver_batch(static, batch, sides, opts, batch_key_broadcast_rows)
+            batch.count()  # fills the cache, which tells the planner the batch's size
+            rows = silver_batch(static, batch, sides, opts)
             rows.write.mode("overwrite").parquet(f"{root}/batch-{batch_id:012d}")
         finally:
             batch.unpersist()

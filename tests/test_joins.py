@@ -6,8 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from compare import plan_text
-from orderlake.operators.joins import add_salt, bounded_broadcasts, detect_hot_keys, fanout_left_join
+from orderlake.operators.joins import add_salt, fanout_left_join, hot_keys
 
 ORDERS = "order_id string, note string"
 PAYS = "order_id string, pay int"
@@ -54,56 +53,31 @@ def _random_tables(spark, seed, hot_orders):
     )
 
 
-@pytest.mark.parametrize("buckets", [2, 5])
-def test_spread_hot_keys_give_the_plain_join(spark, buckets):
+def _spread(left, pays, lines, min_rows, group_rows):
+    hot = hot_keys([(pays, 1.0), (lines, 1.0)], "order_id", min_rows, group_rows)
+    return fanout_left_join(left, [add_salt(pays, 7), add_salt(lines, 8)], "order_id", hot)
+
+
+@pytest.mark.parametrize("group_rows", [4, 15])
+def test_spread_hot_keys_give_the_plain_join(spark, group_rows):
     left, pays, lines = _random_tables(spark, 3, {"o1", "o2", "o3"})
-    hot = detect_hot_keys([pays, lines], "order_id", min_rows=20, sample_fraction=1.0)
-    assert hot[1], "lines should have hot orders"
-    rights = [add_salt(r, buckets, 7 + i) if hot[i] else r for i, r in enumerate([pays, lines])]
-    spread = fanout_left_join(left, rights, "order_id", hot, buckets=buckets)
-    assert _sorted(spread) == _sorted(_plain(left, pays, lines))
+    assert hot_keys([(pays, 1.0), (lines, 1.0)], "order_id", 20, group_rows).count() == 3
+    assert _sorted(_spread(left, pays, lines, 20, group_rows)) == _sorted(_plain(left, pays, lines))
 
 
 @settings(max_examples=8, deadline=None)
-@given(seed=st.integers(0, 10_000), hot_p=st.booleans(), hot_l=st.booleans(), buckets=st.integers(1, 4))
-def test_spreading_never_changes_rows(spark, seed, hot_p, hot_l, buckets):
+@given(seed=st.integers(0, 10_000), min_rows=st.integers(0, 30), group_rows=st.integers(1, 12))
+def test_spreading_never_changes_rows(spark, seed, min_rows, group_rows):
     left, pays, lines = _random_tables(spark, seed, {"o1", "o4"})
-    hot = [["o1", "o3"] if hot_p else [], ["o1", "o4"] if hot_l else []]
-    # A listed key need not be hot or even present on its side for the result to hold,
-    # as long as it has at least one row there; keep only such keys.
-    present = [
-        {r[0] for r in pays.select("order_id").distinct().collect()},
-        {r[0] for r in lines.select("order_id").distinct().collect()},
-    ]
-    hot = [[k for k in h if k in present[i]] for i, h in enumerate(hot)]
-    rights = [add_salt(r, buckets, 11 + i) if hot[i] else r for i, r in enumerate([pays, lines])]
-    spread = fanout_left_join(left, rights, "order_id", hot, buckets=buckets)
-    assert _sorted(spread) == _sorted(_plain(left, pays, lines))
-
-
-def test_detect_hot_keys_is_bounded(spark):
-    pays = spark.createDataFrame([(f"o{i % 3}", i) for i in range(300)], PAYS)
-    hot = detect_hot_keys([pays], "order_id", min_rows=50, sample_fraction=1.0, max_keys=2)
-    assert len(hot[0]) == 2
-
-
-def test_broadcast_only_under_the_row_bound(spark):
-    small = spark.createDataFrame([(f"k{i}", i) for i in range(5)], "k string, v int")
-    big = spark.createDataFrame([(f"k{i}", i) for i in range(50)], "k string, v int")
-    left = spark.createDataFrame([(f"k{i}",) for i in range(100)], "k string")
-    sides = bounded_broadcasts({"small": small, "big": big}, max_rows=10)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        assert "BroadcastHashJoin" in plan_text(left.join(sides["small"], "k", "left"))
-        assert "BroadcastHashJoin" not in plan_text(left.join(sides["big"], "k", "left"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-
-
-def test_detect_hot_keys_on_presampled_sides(spark):
-    pays = spark.createDataFrame([("o1", i) for i in range(40)] + [("o2", 1)], PAYS)
+    assert _sorted(_spread(left, pays, lines, min_rows, group_rows)) == _sorted(_plain(left, pays, lines))
+
+
+def test_any_number_of_hot_keys_is_found(spark):
+    pays = spark.range(20_000).selectExpr("concat('o', id % 2000) order_id", "cast(id as int) pay")
+    assert hot_keys([(pays, 1.0)], "order_id", 5, 5).count() == 2000
+
+
+def test_hot_keys_scale_up_samples(spark):
+    pays = spark.createDataFrame([("o1", i) for i in range(40)] + [("o2", 1), (None, 1)], PAYS)
     # The side is taken to hold a tenth of the rows: 40 sampled rows stand for 400.
-    hot = detect_hot_keys([pays], "order_id", min_rows=300, sample_fraction=[0.1], presampled=True)
-    assert hot == [["o1"]]
+    assert [tuple(r) for r in hot_keys([(pays, 0.1)], "order_id", 300, 100).collect()] == [("o1", 4)]

@@ -31,7 +31,7 @@ def test_lookups_are_broadcast_and_no_python_runs(spark):
 def test_fanout_joins_share_one_partitioning(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        opts = JoinOptions(lookup_broadcast_rows=0, detect_hot_keys=False)
+        opts = JoinOptions(detect_hot_keys=False)
         plan = plan_text(build_silver(load_source_tables(spark, tables_dir("sf0.01")), opts=opts))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -48,13 +48,52 @@ def test_silver_with_spread_orders_matches_sql(spark):
 
     folder = tables_dir("sf0.01")
     # Thresholds low enough that every order with three or more payments or lines is
-    # treated as hot and spread over three cells per side.
-    opts = JoinOptions(hot_key_rows=3, hot_key_sample=1.0, hot_key_buckets=3)
+    # treated as hot and dealt to groups of about two.
+    opts = JoinOptions(hot_key_rows=2, group_rows=2, hot_key_sample=1.0)
     silver = build_silver(load_source_tables(spark, folder), opts=opts)
     assert "_cell" in plan_text(silver, mode="simple")
     assert_same_rows(silver.toPandas(), duck_connection(folder, SOURCE_TABLES).sql(SILVER_ORDERS_SQL).df())
 
 
+def test_order_with_many_payments_and_lines_is_spread_over_tasks(spark, scratch):
+    """3,000 payments and 3,000 lines of one order, at the default settings."""
+    from pyspark.sql import functions as F
+
+    from orderlake import schemas
+    from orderlake.plans.silver import join_prepared, prepare_sides
+    from orderlake.sources.tables import SourceTables
+
+    def table(name, **columns):
+        schema = schemas.BY_TABLE[name]
+        rows = spark.range(3000 if name != "shop_orders" else 1).select(
+            *(columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
+        )
+        rows.write.parquet(f"{scratch}/{name}")  # or the planner would know the constant key
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.BY_TABLE.items()}
+    t = SourceTables(
+        table("shop_orders", order_id=F.lit("big")), empty["shoppers"],
+        table("order_payments", order_id=F.lit("big"), payment_sequential=F.col("id")),
+        table("order_lines", order_id=F.lit("big"), order_item_id=F.col("id")),
+        empty["catalog_products"], empty["merchants"], empty["category_names"],
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = join_prepared(t.orders, prepare_sides(t, "lines"))
+        tasks = rows.groupBy(F.spark_partition_id()).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("payment_sequential", "order_item_id") % 1000).alias("h")
+        ).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plain = spark.range(3000).select(F.col("id").cast("int").alias("p")).crossJoin(
+        spark.range(3000).select(F.col("id").cast("int").alias("l"))
+    )
+    assert sum(r.n for r in tasks) == 9_000_000
+    assert sum(r.h for r in tasks) == plain.agg(F.sum(F.xxhash64("p", "l") % 1000)).first()[0]
+    assert max(r.n for r in tasks) < 5_000_000
+
+
 def test_view_counts_read_one_column_and_push_the_filter(spark):
     from orderlake.plans import gold
 
@@ -119,7 +158,7 @@ def test_hot_seller_is_split_when_sellers_are_not_broadcast(spark):
             empty["shop_orders"], empty["shoppers"], empty["order_payments"], lines,
             empty["catalog_products"], sellers, empty["category_names"],
         )
-        sides = prepare_sides(t, opts=JoinOptions(lookup_broadcast_rows=0, detect_hot_keys=False))
+        sides = prepare_sides(t, opts=JoinOptions(detect_hot_keys=False))
         enriched = sides.rights[1]
         rows = enriched.collect()
         assert len(rows) == 30000

@@ -62,10 +62,26 @@ def test_batch_narrowing_keeps_only_the_batch_orders(spark):
     sides = prepare_sides(static, opts=JoinOptions(detect_hot_keys=False))
     batch = read_table(spark, sources, "shop_orders").limit(7)
     ids = {r.order_id for r in batch.collect()}
-    narrowed = narrow_sides(sides, batch, max_keys=100)
+    narrowed = narrow_sides(sides, batch)
     assert {r.order_id for r in narrowed.rights[1].select("order_id").collect()} <= ids
     assert "LeftSemi" in plan_text(narrowed.rights[0], mode="simple")
-    assert narrow_sides(sides, batch, max_keys=3) is sides
+
+
+def test_small_batch_does_not_shuffle_all_customers(spark):
+    from orderlake.plans.silver import JoinOptions, prepare_sides
+
+    sources = tables_dir("sf0.01")
+    sides = prepare_sides(load_source_tables(spark, sources), opts=JoinOptions(detect_hot_keys=False))
+    batch = read_table(spark, sources, "shop_orders").limit(7).persist()
+    # A threshold between the sizes of the batch and of the customers table.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        batch.count()
+        plan = plan_text(narrow_sides(sides, batch).customers, mode="simple")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        batch.unpersist()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_landing_copy_separates_tables_in_one_folder(spark, scratch):
