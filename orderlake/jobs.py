@@ -51,12 +51,6 @@ def silver_orders_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet_dataset(spark, write_silver_from_tables(spark, tables_dir, compat=True))
 
 
-@sess.with_settings
-def silver_parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the silver folder, all part files as one table."""
-    return read_parquet_dataset(spark, write_silver_from_tables(spark, tables_dir))
-
-
 @sess.with_settings
 def silver_orders_partitioned(
     spark: SparkSession, tables_dir: str, partition_by: str = "order_status"
@@ -164,45 +158,19 @@ def delivered_orders_case_insensitive(spark: SparkSession, tables_dir: str) -> D
 # --- serving ----------------------------------------------------------------------------
 
 
-def _serving(spark: SparkSession, tables_dir: str) -> str:
-    silver = write_silver_from_tables(spark, tables_dir)
-    gold.define_views(spark, silver, schema_location=f"{sess.shared_dir(spark)}/gold.db")
-    return silver
-
-
-@sess.with_settings
-def gold_final_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Define ``gold.final`` over a freshly built silver folder and read it."""
-    _serving(spark, tables_dir)
-    return spark.table(gold.ALL_ROWS_VIEW)
-
-
-@sess.with_settings
-def gold_delivered_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Define ``gold.final_delivered_orders`` over a freshly built silver folder and read it."""
-    _serving(spark, tables_dir)
-    return spark.table(gold.DELIVERED_VIEW)
-
-
 @sess.with_settings
 def gold_delivered_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the delivered silver rows as external table ``gold.finaltable``.
+    """Build silver, define the views over it and publish its delivered rows as ``gold.finaltable``.
 
-    The table lives in a new gold base folder; an earlier registration is replaced.
+    The external table lives in a new gold base folder; an earlier registration is replaced.
     """
-    _serving(spark, tables_dir)
+    silver = write_silver_from_tables(spark, tables_dir)
+    gold.define_views(spark, silver, schema_location=f"{sess.shared_dir(spark)}/gold.db")
     base = sess.new_run_dir(spark, "gold")
     gold.publish_gold(spark, base, replace=True)
     return spark.table(gold.GOLD_TABLE)
 
 
-@sess.with_settings
-def gold_table_select_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read ``gold.finaltable`` by name, as a reporting tool would (publishing it first)."""
-    gold_delivered_publish(spark, tables_dir)
-    return spark.sql(f"SELECT * FROM {gold.GOLD_TABLE}")
-
-
 # --- reports ----------------------------------------------------------------------------
 
 

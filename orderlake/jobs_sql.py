@@ -43,13 +43,9 @@ ORDERS_WITH_CATEGORIES_SQL = joined_orders_sql("translations")
 REFERENCE_SQL = {
     "silver_orders_build": silver_sql.SILVER_ORDERS_SQL,
     "silver_orders_compat": silver_sql.SILVER_ORDERS_COMPAT_SQL,
-    "silver_parquet_scan": silver_sql.SILVER_ORDERS_SQL,
     "silver_orders_partitioned": silver_sql.SILVER_ORDERS_SQL,
     "delivered_order_rows": silver_sql.DELIVERED_ORDER_ROWS_SQL,
-    "gold_final_view": silver_sql.SILVER_ORDERS_SQL,
-    "gold_delivered_view": silver_sql.DELIVERED_ORDER_ROWS_SQL,
     "gold_delivered_publish": silver_sql.DELIVERED_ORDER_ROWS_SQL,
-    "gold_table_select_all": silver_sql.DELIVERED_ORDER_ROWS_SQL,
     "orders_with_customers": ORDERS_WITH_CUSTOMERS_SQL,
     "orders_with_payments": ORDERS_WITH_PAYMENTS_SQL,
     "orders_with_lines": ORDERS_WITH_LINES_SQL,
