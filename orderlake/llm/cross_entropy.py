@@ -4,9 +4,11 @@ Two bigram models are counted, one over the target and one over the background,
 same vocabulary, order and smoothing. A document's score is its mean loss per word under
 the target model less that under the background model; low scores mark text like the target.
 
-The vocabulary has a class for each of the most frequent words, and shares further classes
-among all others by hash, so that a model has a bounded number of cells and no word is
-unknown. All texts of both corpora are counted whole, and only counted cells are sent.
+Every word and pair of words of both corpora is counted, however rare, so the models grow
+with the corpora and no machine holds one whole. Documents are put together in blocks, and
+the distinct n-grams of each block are dealt by their hashes. Where an n-gram's counts meet
+they are summed, and the sums go back to the blocks that hold it. An n-gram is sent once a
+block, so a very common one is no more work than another.
 """
 
 from __future__ import annotations
@@ -15,112 +17,135 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import written
-from orderlake.llm.textarrays import chunks, first_of_runs, flat_texts, word_hashes
+from orderlake.llm.tables import partitions, written
+from orderlake.llm.textarrays import chunks, first_of_runs, flat_texts, mix, packed, unpacked, word_hashes
 
-#: Word classes: the first for the beginning of a text, then shared ones, then one a word.
-CLASSES = 4096
-SHARED_CLASSES = 1023
-#: A word has to occur so often in one batch to count towards the vocabulary.
-OFTEN_IN_BATCH = 8
 #: Weight of the single words' frequencies, as so many further occurrences of each context.
 SMOOTHING = 20.0
+#: Bytes of text in a block of documents. A longer text is a block of its own.
+BLOCK_BYTES = 2_000_000
+#: Bytes of text whose n-grams fill a bucket.
+BUCKET_BYTES = 12_000_000
+
+_STEP = np.uint64(0x8CB92BA72F3D8DD7)
+#: Stands before the first word of a text. Words have odd hashes, all else has even ones.
+_START = np.uint64(0x5851F42D4C957F2C)
+_ODD = np.uint64(1)
+
+
+class _Grams:
+    """The distinct n-grams of some texts in order of their hashes, and where each word's own are among them."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray):
+        parts = [(a, *word_hashes(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], lower=True)) for a, b in chunks(starts)]
+        word = np.concatenate([np.zeros(0, np.uint64), *(x for _, x, _ in parts)]) | _ODD
+        self.text = np.concatenate([np.zeros(0, np.int64), *(text + a for a, _, text in parts)])
+        first = first_of_runs(self.text)
+        before = np.where(first, _START, np.roll(word, 1))
+        pair = mix(before * _STEP + word) & ~_ODD
+        every = np.concatenate([word, pair, np.full(first.sum(), _START)])
+        self.keys, at, self.count = np.unique(every, return_inverse=True, return_counts=True)
+        self.word, self.pair = at[: len(word)], at[len(word) : 2 * len(word)]
+        self.before = np.where(first, at[-1], np.roll(self.word, 1)) if len(word) else self.word
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as one row a block."""
+    block = TaskContext.get().partitionId() << 33
+    for batch in batches:
+        _, starts = flat_texts(batch["text"])
+        for a, b in chunks(starts, BLOCK_BYTES):
+            part = {c: pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch[c][a:b]) for c in ("doc_id", "text")}
+            yield pa.RecordBatch.from_pydict({"block": [block], "n_bytes": [int(starts[b] - starts[a])], **part})
+            block += 1
 
 
-def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, starts = flat_texts(batch["text"])
-        for a, b in chunks(starts, 1 << 23):
-            parts = [(starts[a + c], starts[a + d], starts[a + c : a + d + 1]) for c, d in chunks(starts[a : b + 1])]
-            word = np.sort(np.concatenate([word_hashes(data[x:y], own - x, lower=True)[0] for x, y, own in parts]))
-            at = np.flatnonzero(first_of_runs(word))
-            count = np.diff(np.append(at, len(word)))
-            often = count >= OFTEN_IN_BATCH
-            yield pa.RecordBatch.from_pydict({"word": word[at[often]].view(np.int64), "n": count[often]})
-
-
-def vocabulary(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words, in order of their hash."""
-    counts = docs.select("text").mapInArrow(_frequent_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = counts.orderBy(F.desc("n"), "word").limit(CLASSES - SHARED_CLASSES - 1).toArrow()["word"]
-    return np.sort(words.to_numpy().view(np.uint64))
-
-
-def _pairs(data: np.ndarray, starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cell (class before, class) of each word, and its text's number."""
-    word, text = word_hashes(data, starts, lower=True)
-    own = 1 + (word % np.uint64(SHARED_CLASSES)).astype(np.int64)
-    if len(words):
-        at = np.minimum(np.searchsorted(words, word), len(words) - 1)
-        own = np.where(words[at] == word, 1 + SHARED_CLASSES + at, own)
-    before = np.zeros_like(own)
-    before[1:] = np.where(text[1:] == text[:-1], own[:-1], 0)
-    return before * CLASSES + own, text
-
-
-def _cell_counts(words: np.ndarray, model: int):
+_COUNTS = "bucket int, keys binary, n binary, block long, model int"
+
+
+def _packed_counts(data: np.ndarray, starts: np.ndarray, buckets: int, block: int | None, model: int | None) -> pa.RecordBatch:
+    grams = _Grams(data, starts)
+    out = packed(grams.keys, {"keys": grams.keys, "n": grams.count.astype(np.int32)}, buckets)
+    return out.append_column("block", pa.array([block] * len(out), pa.int64())).append_column("model", pa.array([model] * len(out), pa.int32()))
+
+
+def _counts_of_texts(buckets: int, model: int):
+    """N-grams of a corpus with their counts, for the background (0) or the target (1)."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, np.int32)
         for batch in batches:
             data, starts = flat_texts(batch["text"])
-            for a, b in chunks(starts):
-                cell, count = np.unique(_pairs(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], words)[0], return_counts=True)
-                total[cell] += count.astype(np.int32)
-        cell = np.flatnonzero(total)
-        context = cell // CLASSES
-        cuts = np.append(np.flatnonzero(first_of_runs(context)), len(context)).astype(np.int32)
-        if len(cell):
-            yield pa.RecordBatch.from_pydict({
-                "model": np.full(len(cuts) - 1, model, np.int32), "context": context[cuts[:-1]].astype(np.int32),
-                "word": pa.ListArray.from_arrays(cuts, (cell % CLASSES).astype(np.int32)),
-                "n": pa.ListArray.from_arrays(cuts, total[cell]),
-            })
+            for a, b in chunks(starts, BLOCK_BYTES):
+                yield _packed_counts(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], buckets, None, model)
 
     return run
 
 
-def _sums(table: pa.Table) -> np.ndarray:
-    """Occurrences of each class over all rows, for the background (0) and the target (1)."""
-    out = np.zeros((2, CLASSES))
-    for model in (0, 1):
-        part = table.filter(pc.equal(table["model"], model))
-        if len(part):
-            word, n = (part[c].combine_chunks().flatten().to_numpy() for c in ("word", "n"))
-            out[model] = np.bincount(word, n, CLASSES)
-    return out
+def _counts_of_blocks(buckets: int, model: int | None):
+    """N-grams that blocks ask for; they count towards ``model`` unless it is None."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, block in enumerate(batch["block"].to_pylist()):
+                yield _packed_counts(*flat_texts(batch["text"][i].values), buckets, block, model)
+
+    return run
 
-def _differences(single: np.ndarray):
-    """For one context, the loss of each class under the target model less that under the background model."""
 
-    def run(table: pa.Table) -> pa.Table:
-        count = _sums(table)
-        chance = (count + SMOOTHING * single) / (count.sum(1, keepdims=True) + SMOOTHING)
-        losses = (np.log(chance[0]) - np.log(chance[1])).astype(np.float16)
-        return pa.table({"context": table["context"][:1], "losses": pa.array([losses.tobytes()], pa.binary())})
+def _in_bytes(count: np.ndarray) -> bytes:
+    """Pairs of counts byte by byte, all lowest bytes first, without the upper bytes that are 0 in all."""
+    planes = np.ascontiguousarray(count).view(np.uint8).reshape(-1, 8).T
+    used = 1 + max(np.flatnonzero(planes.any(1)), default=0)
+    return bytes([used]) + planes[:used].tobytes()
 
-    return run
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    count = np.zeros((planes.shape[1], 8), np.uint8)
+    count[:, : data[0]] = planes.T
+    return count.view(np.int64).reshape(-1, 2)
 
 
-def train(target: DataFrame, background: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shared vocabulary, and for each cell the difference of losses (2 bytes a cell)."""
-    words = vocabulary(background)
-    schema = "model int, context int, word array<int>, n array<int>"
-    counts = background.select("text").mapInArrow(_cell_counts(words, 0), schema)
-    counts = written(counts.unionByName(target.select("text").mapInArrow(_cell_counts(words, 1), schema)), "bigram-counts")
-    totals = counts.select("model", F.explode(F.arrays_zip("word", "n")).alias("x")).groupBy("model", "x.word").agg(F.sum("x.n").alias("n")).toArrow()
-    single = np.full((2, CLASSES), 0.5)
-    np.add.at(single, (totals["model"].to_numpy(), totals["word"].to_numpy()), totals["n"].to_numpy())
-    single /= single.sum(1, keepdims=True)
-    rows = counts.groupBy("context").applyInArrow(_differences(single), "context int, losses binary").toArrow()
-    table = np.tile((np.log(single[0]) - np.log(single[1])).astype(np.float16), (CLASSES, 1))
-    for context, losses in zip(rows["context"].to_pylist(), rows["losses"]):
-        table[context] = np.frombuffer(losses.as_buffer(), np.float16)
-    return words, table.ravel()
+def _sums(table: pa.Table) -> pa.Table:
+    """For each block the counts of its n-grams in both corpora; and a row of totals."""
+    keys, n = unpacked(table["keys"], np.uint64), unpacked(table["n"], np.int32)
+    ends = np.cumsum([len(x.as_buffer()) // 8 for x in table["keys"]])
+    model = np.repeat(np.array([-1 if x is None else x for x in table["model"].to_pylist()]), np.diff(ends, prepend=0))
+    own, at = np.unique(keys, return_inverse=True)
+    count = np.stack([np.bincount(at, n * (model == m), len(own)) for m in (0, 1)], 1).astype(np.int64)
+    words = count[(own & _ODD) == 1]
+    rows = [(None, None, [*words.sum(0).tolist(), len(words)])]
+    for block, end, begin in zip(table["block"].to_pylist(), ends, [0, *ends[:-1]]):
+        if block is not None:
+            rows.append((block, _in_bytes(count[at[begin:end]]), None))
+    block, counts, totals = zip(*rows)
+    bucket = [table["bucket"][0].as_py()] * len(rows)
+    return pa.table({"block": pa.array(block, pa.int64()), "bucket": pa.array(bucket, pa.int32()),
+                     "counts": pa.array(counts, pa.binary()), "totals": pa.array(totals, pa.list_(pa.int64()))})
+
+
+def _scores(totals: np.ndarray, distinct: int):
+    """Differences of all documents of a block, from the counts of its n-grams."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                texts = batch["text"][i].values
+                grams = _Grams(*flat_texts(texts))
+                parts = sorted(batch["sums"][i].as_py() or [], key=lambda x: x["bucket"])
+                count = np.concatenate([np.zeros((0, 2), np.int64), *(_from_bytes(x["counts"]) for x in parts)])
+                single = (count[grams.word] + 0.5) / (totals + 0.5 * distinct)
+                chance = (count[grams.pair] + SMOOTHING * single) / (count[grams.before] + SMOOTHING)
+                loss = np.log(chance[:, 0]) - np.log(chance[:, 1])
+                words = np.bincount(grams.text, minlength=len(texts))
+                score = np.bincount(grams.text, loss, len(texts)) / np.maximum(words, 1)
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][i].values, "n_words": words, "difference": pa.array(score, mask=words == 0)})
+
+    return run
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, background: DataFrame | None = None) -> DataFrame:
@@ -129,18 +154,19 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, background: Dat
     The background is ``docs`` itself unless given. A null text or one without words has no
     difference (null). An empty target makes all differences about those of a uniform model.
     """
-    words, table = train(target, docs if background is None else background)
-    sent = docs.sparkSession.sparkContext.broadcast(table)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, starts = flat_texts(batch["text"])
-            for a, b in chunks(starts):
-                cell, text = _pairs(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], words)
-                count = np.bincount(text, minlength=b - a)
-                total = np.bincount(text, sent.value[cell].astype(np.float64), b - a)
-                score = pa.array(total / np.maximum(count, 1), mask=count == 0)
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][a:b], "n_words": count, "difference": score})
-
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_words long, difference double")
+    schema = f"block long, n_bytes long, doc_id array<{kind}>, text array<string>"
+    blocks = written(docs.select("doc_id", "text").mapInArrow(_blocks, schema), "text-blocks")
+    corpora = [(1, target.select("text"))] + ([] if background is None else [(0, background.select("text"))])
+    size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    size += sum(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0 for _, texts in corpora)
+    buckets = size // BUCKET_BYTES + partitions(docs.sparkSession)
+    counts = blocks.select("block", "text").mapInArrow(_counts_of_blocks(buckets, 0 if background is None else None), _COUNTS)
+    for model, texts in corpora:
+        counts = counts.unionByName(texts.mapInArrow(_counts_of_texts(buckets, model), _COUNTS))
+    sums = written(counts.groupBy("bucket").applyInArrow(_sums, "block long, bucket int, counts binary, totals array<long>"), "ngram-counts")
+    totals = sums.where("block is null").agg(*(F.sum(F.col("totals")[i]) for i in range(3))).first()
+    totals = [x or 0 for x in totals]
+    own = sums.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "counts")).alias("sums"))
+    scores = _scores(np.array(totals[:2], np.float64), totals[2])
+    return blocks.join(own, "block", "left").select("doc_id", "text", "sums").mapInArrow(scores, f"doc_id {kind}, n_words long, difference double")

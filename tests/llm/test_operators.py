@@ -161,6 +161,27 @@ def test_texts_like_the_target_have_lower_differences(docs, spark):
     assert all((r.difference is None) == (r.n_words == 0) for r in got.values())
 
 
+def test_differences_equal_those_of_plain_counts_of_all_words(docs, corpus, spark):
+    good = [t for i, t, *_ in corpus if i % 5 == 0]
+    models = []
+    for texts in ([t for _, t, *_ in corpus], good):
+        words = [WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
+        models.append((Counter(w for x in words for w in x), Counter(p for x in words for p in zip([None, *x], x)), sum(map(bool, words))))
+    distinct = len(models[0][0] | models[1][0])
+
+    def loss(model, before, word):
+        single, pairs, texts = model
+        share = (single[word] + 0.5) / (single.total() + 0.5 * distinct)
+        return -np.log((pairs[before, word] + 20 * share) / ((texts if before is None else single[before]) + 20))
+
+    target = spark.createDataFrame([(t,) for t in good], "text string")
+    got = {r.doc_id: r.difference for r in cross_entropy.cross_entropy_difference(docs, target).collect()}
+    for doc_id, text, *_ in corpus:
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        wanted = [loss(models[1], *p) - loss(models[0], *p) for p in zip([None, *words], words)]
+        assert got[doc_id] == (pytest.approx(np.mean(wanted)) if words else None)
+
+
 def test_forest_drops_values_that_neighbours_name_otherwise(spark):
     # Made-up values, no real credentials.
     value = F.sha1(F.col("id").cast("string"))
