@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VALUE = r"[A-Za-z0-9+/_=\-]{16,}"
@@ -31,7 +31,12 @@ FEATURES = [
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``word_at`` (the word's number from 0), the ``value`` and the words ``before``, ``own`` and ``after``."""
+    """All runs with a digit: ``doc_id``, ``word_at``, ``run_at``, the ``value`` and what stands around it.
+
+    ``word_at`` is the word's number and ``run_at`` the run's number in the word, both from 0.
+    ``before`` and ``after`` are the neighbouring words. ``own`` is the run's own word, from
+    the run before it to the run after it, and ``lead`` the part of ``own`` before the value.
+    """
     words = docs.select("doc_id", F.split("text", r"[\x20\x09-\x0D]+").alias("words")).where("words is not null")
     fits = f"length(w) >= 16 and w rlike '{VALUE}' and w rlike '[0-9]'".replace("\\", "\\\\")
     places = F.expr(f"filter(transform(words, (w, i) -> if({fits}, i, null)), i -> i is not null)")
@@ -41,7 +46,19 @@ def candidates(docs: DataFrame) -> DataFrame:
         F.expr("array_join(slice(words, greatest(word_at - 2, 1), least(word_at, 3)), ' ')").alias("before"),
         F.expr("array_join(slice(words, word_at + 2, 2), ' ')").alias("after"),
     )
-    return found.withColumn("value", F.regexp_extract("own", VALUE, 0)).where(r"value rlike '[0-9]'")
+    found = found.withColumns({"runs": F.regexp_extract_all("own", F.lit(VALUE), F.lit(0)), "gaps": F.split("own", VALUE)})
+    around = F.expr(
+        "transform(runs, (run, i) -> struct(i as run_at, run as value, concat(if(i = 0, '', get(runs, i - 1)), gaps[i]) as lead, "
+        "concat(gaps[i + 1], coalesce(get(runs, i + 1), '')) as rest))"
+    )
+    found = found.select("doc_id", "word_at", "before", "after", F.explode(F.filter(around, lambda x: x["value"].rlike("[0-9]"))).alias("x"))
+    return found.select("doc_id", "word_at", "x.run_at", "x.value", "before", "x.lead", F.concat("x.lead", "x.value", "x.rest").alias("own"), "after")
+
+
+def assigned_to(names: str) -> Column:
+    """Whether a candidate is assigned to one of ``names``, with or without spaces and quotes around the sign."""
+    outside = F.concat_ws(" ", "before", "lead").rlike(rf"(?i)({names})[\"']?\s*[=:]\W*$")
+    return outside | F.col("value").rlike(f"(?i)({names})=+[^=]")
 
 
 def dictionary(found: DataFrame) -> list[str]:
@@ -64,7 +81,7 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         "length": size, "changes": F.length(kinds) / size, "digits": share("[0-9]"), "letters_beyond_f": share("[g-zG-Z]"),
         "upper": share("[A-Z]"), "covered": share(f"(?i)({longest_first})"),
         "in_path": F.col("own").rlike(r"(?i)^[a-z]+://|/[^/]+/|\\|\.[a-z]{2,4}$"),
-        "after_sign": F.concat_ws(" ", "before", F.expr("substring_index(own, value, 1)")).rlike(r"[=:]\s*[\"']?$"),
+        "after_sign": F.concat_ws(" ", "before", "lead").rlike(r"[=:]\s*[\"']?$") | value.rlike("[^=]=+[^=]"),
         "quoted": F.col("own").rlike("[\"']"), "credential_before": F.concat_ws(" ", "before", "own").rlike(CREDENTIAL_WORDS),
         "other_before": F.col("before").rlike(OTHER_WORDS), "other_after": F.col("after").rlike(OTHER_WORDS),
     }
@@ -87,14 +104,14 @@ def train(findings: DataFrame, words: list[str], trees: int = 20, depth: int = 6
 def find_secrets(docs: DataFrame, findings: DataFrame, least_chance: float = 0.5) -> DataFrame:
     """All candidates of ``docs`` with the forest's ``chance`` and whether it takes them for a secret.
 
-    ``doc_id``, ``word_at``, ``shown`` (the first four characters), ``length``, ``chance`` and
-    ``is_secret``.
+    ``doc_id``, ``word_at``, ``run_at``, ``shown`` (the first four characters), ``length``,
+    ``chance`` and ``is_secret``.
     """
     words = dictionary(findings)
     model = train(findings, words)
     judged = model.transform(with_features(candidates(docs), words))
     chance = vector_to_array("probability")[1]
     return judged.select(
-        "doc_id", "word_at", F.substring("value", 1, 4).alias("shown"), F.length("value").alias("length"),
+        "doc_id", "word_at", "run_at", F.substring("value", 1, 4).alias("shown"), F.length("value").alias("length"),
         chance.alias("chance"), (chance >= least_chance).alias("is_secret"),
     )

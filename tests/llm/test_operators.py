@@ -192,6 +192,16 @@ def test_forest_drops_values_that_neighbours_name_otherwise(spark):
     assert len(got) == 200 and all(r.is_secret == (r.doc_id % 2 == 0) for r in got)
 
 
+def test_every_run_of_a_word_is_a_candidate(spark):
+    # Made-up values, no real credentials.
+    one, two = "wJalrMadeUp0123456789", "zzMadeUpToo9876543210"
+    texts = [f'{{"aws_secret_access_key":"{one}","note":"{two}"}}', f"API_KEY={one}", f'token="{one}"', f"password: {one}", f"see commit {one}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_forest.candidates(docs).withColumn("assigned", secret_forest.assigned_to("token|key|secret|password"))
+    got = sorted((r.doc_id, r.run_at, r.value, r.assigned) for r in found.collect())
+    assert got == [(0, 1, one, True), (0, 2, two, False), (1, 0, f"API_KEY={one}", True), (2, 0, one, True), (3, 0, one, True), (4, 0, one, False)]
+
+
 def everything(docs, spark):
     items = spark.createDataFrame([(1, "never found in any of the texts at all")], "item_id long, text string")
     yield run_length_dedup.remove_earlier_passages(docs)
