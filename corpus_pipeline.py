@@ -16,20 +16,33 @@ from orderlake.session import apply_settings
 from orderlake.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with one of ``ids``; null is an id of its own."""
-    ids = ids.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``row`` with a ``key`` of its own, in a written table, so that keys stay as they are.
+
+    Rows may share a ``doc_id`` or have none, so it can't tell which of them to keep.
+    """
+    return written(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-rows")
+
+
+def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents of the ``rows`` with one of ``keys``."""
+    return rows.join(keys, "key", "left_semi").select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _only(docs, quality_outliers.quality_verdicts(docs).where("kept"))
+    rows = _keyed(docs)
+    verdicts = quality_outliers.quality_verdicts(rows.select(F.col("key").alias("doc_id"), "row.text", "row.lang", "row.source"))
+    return _only(rows, verdicts.where("kept").select(F.col("doc_id").alias("key")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    return _only(docs, shingle_join.near_duplicates(docs).where("doc_id <=> component_id"))
+    """One row of each group of near duplicates: the first with the least id."""
+    rows = _keyed(docs)
+    groups = shingle_join.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key")
+    first = F.min(F.struct("doc_id", "key"))["key"]
+    return _only(rows, groups.groupBy("component_id").agg(first.alias("key")).select("key"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -229,3 +229,14 @@ def test_pipeline_stages_keep_their_promises(spark, docs, scratch):
     spark.createDataFrame([(1, "never found in any of the texts at all")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     out = corpus_pipeline.run(spark, scratch)
     assert out.columns == [*docs.columns, "shard", "slot"] and 0 < out.count() < 3 * docs.count()
+
+
+def test_stages_decide_row_by_row_without_unique_ids(spark, corpus):
+    good, other, bad = corpus[0][1], corpus[1][1], "too short"
+    rows = [(None, good), (None, good), (None, other), (None, bad), (3, other), (3, other), (4, bad), (4, corpus[2][1])]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_good(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.text for r in kept.collect()) == sorted(t for _, t in rows if t != bad)
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    got = sorted(((r.doc_id, r.text) for r in single.collect()), key=str)
+    assert got == sorted([(None, good), (None, other), (None, bad), (4, corpus[2][1])], key=str)
