@@ -15,8 +15,9 @@ document with a smaller ``doc_id``, or earlier in the same document. The result
 An anchor with very many different pieces (a passage that a third of all documents quote)
 has them cut into single windows, which spread by their own hashes.
 
-Texts count as UTF-8 bytes, null as empty. Rows with one ``doc_id`` are one document, and a
-null ``doc_id`` comes before all others.
+Texts count as UTF-8 bytes, null as empty. Rows with one ``doc_id`` and one text are one
+document; different texts with one ``doc_id`` are documents of their own. So is each row
+without a ``doc_id``; these come before all others.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -370,6 +372,36 @@ def _removed(length: int):
     return run
 
 
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows with a ``key`` that grows with each new pair of ``doc_id`` and ``version``, also over partitions."""
+    key, last = (TaskContext.get().partitionId() << 33) - 1, None
+    for batch in batches:
+        if not len(batch):
+            continue
+        doc, version = (batch[c].to_numpy() for c in ("doc_id", "version"))
+        new = first_of_runs(doc) | first_of_runs(version)
+        new[0] = last != (doc[0], version[0])
+        keys = key + np.cumsum(new)
+        key, last = int(keys[-1]), (doc[-1], version[-1])
+        yield pa.RecordBatch.from_pydict({"key": keys, "doc_id": batch["doc_id"], "text": batch["text"]})
+
+
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``key`` for each document, in the order of documents.
+
+    The ``doc_id`` serves where it names one text. Otherwise all rows are sorted and numbered
+    in a written table.
+    """
+    text = F.xxhash64("text")
+    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min(text).alias("low"), F.max(text).alias("high"))
+    known = F.coalesce("doc_id", F.lit(NO_ID))
+    if ids.where("low != high or (doc_id is null and rows > 1)").isEmpty():
+        return docs.select(known.alias("key"), known.alias("doc_id"), "text")
+    place = F.monotonically_increasing_id()
+    rows = docs.select(known.alias("doc_id"), "text", F.when(F.isnull("doc_id"), place).otherwise(text).alias("version"))
+    return written(rows.orderBy("doc_id", "version").mapInArrow(_numbered, "key long, doc_id long, text string"), "numbered-texts")
+
+
 def remove_earlier_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` (begin and end in bytes) and the ``kept`` bytes of each document.
 
@@ -379,7 +411,8 @@ def remove_earlier_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < ANCHOR_BYTES:
         raise ValueError(f"length must be at least {ANCHOR_BYTES} bytes")
     spark = docs.sparkSession
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text")
+    every = _with_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    docs = every.select(F.col("key").alias("doc_id"), "text")
     counted = written(docs.select("text").mapInArrow(_crowded(length), "anchor long, n long, pieces long"), "anchors")
     total = counted.agg(F.sum("pieces")).first()[0] or 0
     crowded = counted.where("anchor is not null").groupBy("anchor").agg(F.sum("n").alias("n"))
@@ -403,7 +436,7 @@ def remove_earlier_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     gone = gone.groupBy("doc_id").agg(F.collect_list(F.struct("at", "windows")).alias("spans"))
     none = F.array().cast("array<struct<at:int,windows:int>>")
     return (
-        docs.join(gone, "doc_id", "left").withColumn("spans", F.coalesce("spans", none))
+        every.join(gone.withColumnRenamed("doc_id", "key"), "key", "left").withColumn("spans", F.coalesce("spans", none))
         .mapInArrow(_removed(length), "doc_id long, n_bytes long, spans array<struct<begin:long,end:long>>, kept binary")
         .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
     )

@@ -44,16 +44,19 @@ def shared_lines(docs: DataFrame, site: str, least_sites: int) -> DataFrame:
 def without_shared_lines(docs: DataFrame, site: str = "source", least_sites: int = 5) -> DataFrame:
     """``doc_id``, ``n_lines``, ``n_removed`` and the remaining ``text`` of each document.
 
-    Rows with one ``doc_id`` should be copies of one document: lines are cut by their place.
+    Lines are cut by their place, which is kept for each ``doc_id`` and text, so rows may lack
+    an id or share one.
     """
     shared = written(shared_lines(docs, site, least_sites), "shared-lines")
-    gone = _lines(docs.select("doc_id", "text"), "doc_id").join(shared, "line", "left_semi")
-    gone = gone.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set("at").alias("gone"))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    gone = _lines(docs, "doc_id", "text_hash").join(shared, "line", "left_semi")
+    gone = gone.groupBy(F.col("doc_id").alias("cut_id"), F.col("text_hash").alias("cut_hash")).agg(F.collect_set("at").alias("gone"))
+    own = F.col("doc_id").eqNullSafe(F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash"))
     lines = F.split("text", "\n")
     none = F.array().cast("array<int>")
     kept = F.filter(lines, lambda _, at: ~F.array_contains("gone", at))
     return (
-        docs.select("doc_id", "text").join(gone, F.col("doc_id").eqNullSafe(F.col("cut_id")), "left")
+        docs.join(gone, own, "left")
         .withColumn("gone", F.coalesce("gone", none))
         .select("doc_id", F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.size("gone").alias("n_removed"),
                 F.when(F.size("gone") == 0, F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"))

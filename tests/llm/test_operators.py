@@ -12,6 +12,7 @@ from orderlake.llm import (
     cross_entropy, histogram_shards, poisson_mix, quality_fm, quality_outliers, run_length_dedup, secret_forest, shingle_join, site_spread, spaced_seeds,
 )
 from orderlake.llm.tables import components
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -40,6 +41,16 @@ def test_crowded_anchors_give_the_same_result(docs, corpus, monkeypatch):
     assert got == earlier_passages(corpus, 100)
 
 
+def test_passages_are_cut_row_by_row_without_unique_ids(spark):
+    random = np.random.default_rng(8)
+    shared, *own = (prose(random, n) for n in (60, 90, 90, 25, 90))
+    rows = [(None, f"{own[0]} {shared}"), (None, f"{own[1]} {shared}"), (None, own[2]), (7, own[3]), (7, "short"), (8, own[3]), (8, own[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted(((r.doc_id, bytes(r.kept).decode()) for r in run_length_dedup.remove_earlier_passages(docs).collect()), key=str)
+    wanted = [(None, f"{own[0]} {shared}"), (None, own[1]), (None, own[2]), (7, own[3]), (7, "short"), (8, ""), (8, "")]
+    assert got == sorted(wanted, key=str)
+
+
 @pytest.mark.parametrize("letters,length", [(1, 5), (2, 6), (3, 9)])
 def test_run_length_index_marks_repeated_windows(letters, length):
     text = np.append(np.random.default_rng(letters).integers(97, 97 + letters, 500), 255).astype(np.uint8)
@@ -137,6 +148,13 @@ def test_lines_of_many_sites_are_cut(spark):
     assert got == {i: t if t is None else t.replace("\nshared line ", "") for i, t, _ in rows}
 
 
+def test_lines_are_cut_row_by_row_without_unique_ids(spark):
+    rows = [(None, f"shared\nown {i}", f"s{i}") for i in range(6)] + [(None, "first\nsecond", "s1"), (5, "first too\nshared", "s1"), (5, "shared\nlast", "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = sorted(r.text for r in site_spread.without_shared_lines(docs).collect())
+    assert got == sorted([*(f"own {i}" for i in range(6)), "first\nsecond", "first too", "last"])
+
+
 def test_quality_scores_tell_held_out_junk(spark, corpus):
     texts = [t for _, t, *_ in corpus[:80]]
     rows = [(i, t if i % 2 else t.replace(" ", " ## ")) for i, t in enumerate(texts * 4)]
