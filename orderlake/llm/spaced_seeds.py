@@ -4,7 +4,8 @@ Fixed masks pick some of the words in a window and ignore the others. The hashes
 picked words of all benchmark items are joined with those of all document windows; a hit
 proposes where an item would lie in a document, and the words there are compared in place.
 An item counts as found where a stretch of ``stretch`` words (all words of a shorter item)
-has at least ``percent`` percent of them in common with the document.
+has at least ``percent`` percent of them in common with the document. Items shorter than a
+stretch have masks for every choice of words that may differ.
 
 Words are what lies between ASCII white space, with A-Z in lower case. Items of fewer than
 ``least_words`` words can't be told from ordinary prose and match nothing; nor do null and
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,30 +29,48 @@ from orderlake.llm.textarrays import chunks, first_of_runs, flat_texts, mix, wor
 #: Bytes of benchmark text that a task holds at a time.
 BLOCK_BYTES = 16_000_000
 
-_STEP = np.uint64(0xA0761D6478BD642F)
+#: An odd factor for each place in a window.
+_FACTORS = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
 @dataclass(frozen=True)
 class Seeds:
-    """Masks (1: the word counts, 0: it may differ) and what makes an overlap."""
+    """Masks (1: the word counts, 0: it may differ) and what makes an overlap.
 
-    masks: tuple[str, ...] = ("11101011", "110110010111", "1010011101101")
+    Whichever two words of a stretch of 13 differ, one of the masks picks none of them.
+    """
+
+    masks: tuple[str, ...] = ("11101011", "110110010111", "1010011101101", "1111001001111")
     stretch: int = 13
     percent: int = 80
     least_words: int = 5
 
 
-def _picked(word: np.ndarray, text: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each window that fits into one text, and the hash of the words that the mask picks."""
-    width = len(mask)
-    if len(word) < width:
-        return np.zeros(0, int), np.zeros(0, np.uint64)
-    at = np.flatnonzero(text[: len(text) - width + 1] == text[width - 1 :])
-    value = np.full(len(at), width, np.uint64)
-    for i, use in enumerate(mask):
-        if use == "1":
-            value = value * _STEP + word[at + i]
-    return at, mix(value)
+    def short_masks(self, size: int) -> set[str]:
+        """Masks for items of ``size`` words: one for each choice of as many words as may differ.
+
+        Words left out at an end only make the window narrower.
+        """
+        differ = size * (100 - self.percent) // 100
+        return {"".join("01"[i not in out] for i in range(size)).strip("0") for out in combinations(range(size), differ)} - {""}
+
+
+def _picked(word: np.ndarray, text: np.ndarray, masks: list[str]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """For each mask the first word of each window that fits into one text, and the hash of the words that it picks.
+
+    The hash is a sum over the words, so masks of one width share its terms.
+    """
+    for width in sorted({len(mask) for mask in masks}):
+        at = np.flatnonzero(text[: len(text) - width + 1] == text[width - 1 :]) if len(word) >= width else np.zeros(0, int)
+        terms = [word[at + i] * _FACTORS[i] for i in range(width)]
+        total = sum(terms, np.zeros(len(at), np.uint64))
+        for mask in masks:
+            if len(mask) == width:
+                value = total.copy()
+                for i in range(width):
+                    if mask[i] == "0":
+                        value -= terms[i]
+                yield mask, at, value
 
 
 class _Items:
@@ -63,22 +83,24 @@ class _Items:
         self.size = np.bincount(text, minlength=len(ids))
         self.first = np.cumsum(self.size) - self.size
         longest = max(map(len, seeds.masks))
-        masks = {mask: self.size >= longest for mask in seeds.masks}
-        masks |= {"1" * int(n): self.size == n for n in np.unique(self.size) if seeds.least_words <= n < longest}
-        self.tables = []
-        for mask, fits in masks.items():
-            at, value = _picked(self.word, text, mask)
-            at, value = at[fits[text[at]]], value[fits[text[at]]]
+        masks = {mask: self.size >= longest for mask in seeds.masks} if (self.size >= longest).any() else {}
+        for n in np.unique(self.size[(self.size >= seeds.least_words) & (self.size < longest)]):
+            for mask in seeds.short_masks(int(n)):
+                masks[mask] = masks.get(mask, False) | (self.size == n)
+        self.tables = {}
+        for mask, at, value in _picked(self.word, text, list(masks)):
+            fits = masks[mask][text[at]]
+            at, value = at[fits], value[fits]
             order = np.argsort(value)
             maybe = np.zeros(1 << 20, bool)
             maybe[value >> np.uint64(44)] = True
-            self.tables.append((mask, value[order], text[at[order]], at[order] - self.first[text[at[order]]], maybe))
+            self.tables[mask] = value[order], text[at[order]], at[order] - self.first[text[at[order]]], maybe
 
     def found(self, word: np.ndarray, text: np.ndarray) -> dict[str, np.ndarray]:
         """Text number, item number, words in common and the text's word where the item would begin."""
         hits = []
-        for mask, value, item, place, maybe in self.tables:
-            at, own = _picked(word, text, mask)
+        for mask, at, own in _picked(word, text, list(self.tables)):
+            value, item, place, maybe = self.tables[mask]
             keep = maybe[own >> np.uint64(44)]
             at, own = at[keep], own[keep]
             a, b = np.searchsorted(value, own, "left"), np.searchsorted(value, own, "right")

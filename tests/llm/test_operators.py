@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -97,6 +98,18 @@ def test_benchmark_items_are_found_despite_replaced_words(spark, docs, corpus):
     assert spaced_seeds.without_benchmark(docs, items).count() == len(corpus) - 1
 
 
+@pytest.mark.parametrize("size", range(5, 15))
+def test_benchmark_items_of_any_length_are_found_with_a_fifth_replaced(spark, size):
+    item = [f"word{i}" for i in range(size)]
+    texts = [["x"] + ["other" if i in out else w for i, w in enumerate(item)] + ["y"] for out in combinations(range(size), min(size, 13) // 5)]
+    too_many = ["other" if i % 4 == 0 else w for i, w in enumerate(item)]
+    texts += [item, item[1:], item[:-1], too_many]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id for r in spaced_seeds.benchmark_overlaps(docs, items).collect()}
+    assert found == set(range(len(texts) - 1))
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 97).cast("int")).alias("text"), F.lit(1).alias("shard"), F.lit(1).alias("key"))
     docs = docs.withColumn("text", F.when(F.col("doc_id") % 3 == 0, "one text of a third of all rows").otherwise(F.concat("text", F.col("doc_id").cast("string"))))
