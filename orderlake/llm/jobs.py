@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    cross_entropy, histogram_shards, poisson_mix, quality_fm, quality_outliers, run_length_dedup, shingle_join, site_spread, spaced_seeds,
+    cross_entropy, histogram_shards, periodic_runs, poisson_mix, quality_fm, quality_outliers, run_length_dedup, shingle_join, site_spread,
+    spaced_seeds,
 )
 from orderlake.session import with_settings
 from orderlake.sources.tables import read_table
@@ -88,3 +89,16 @@ def sources_mixed(spark: SparkSession, tables: str) -> DataFrame:
     """The documents repeated at random so that large sources take less and small ones more of the mixture."""
     docs = read_table(spark, tables, "documents")
     return poisson_mix.replicate(docs, poisson_mix.source_rates(docs))
+
+
+def repeats_report(docs: DataFrame) -> DataFrame:
+    """For every document its periodic runs, counted and as a digest, the run with the highest
+    exponent (length over period), and a digest of the text without what repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(run["start"], F.lit(","), run["length"], F.lit(","), run["period"], F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
