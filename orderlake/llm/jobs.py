@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    cross_entropy, histogram_shards, periodic_runs, poisson_mix, quality_fm, quality_outliers, run_length_dedup, shingle_join, site_spread,
-    spaced_seeds,
+    chat_windows, cross_entropy, histogram_shards, periodic_runs, poisson_mix, quality_fm, quality_outliers, run_length_dedup, shingle_join,
+    site_spread, spaced_seeds,
 )
 from orderlake.session import with_settings
 from orderlake.sources.tables import read_table
@@ -102,3 +102,22 @@ def repeats_report(docs: DataFrame) -> DataFrame:
         F.floor(1000 * F.col("most.length") / F.col("most.period")).cast("long").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def training_windows_report(turns: DataFrame) -> DataFrame:
+    """For every conversation, what its training windows hold when read back: the turns and the texts to learn.
+
+    A digest needs a conversation's texts in one row, so turns are dealt out by conversation first.
+    """
+    windows = chat_windows.chat_windows(turns.repartition("conv_id"))
+    read = chat_windows.read_turns(F.col("text"))
+    read = F.slice(read, F.col("n_repeated") + 1, F.size(read))
+    lines = F.transform(read, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    learned = F.array_join(chat_windows.read_learned(F.col("text"), F.col("loss")), "")
+    parts = F.struct("stretch", "window", F.size(read).alias("n"), F.array_join(lines, "").alias("turns"), learned.alias("learned"))
+    found = windows.groupBy("conv_id").agg(F.sort_array(F.collect_list(parts)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars"))
+    whole = lambda name: F.array_join(f"parts.{name}", "")
+    return found.select(
+        "conv_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, part: n + part["n"]).alias("n_turns"), F.sha2(whole("turns"), 256).alias("turns_sha256"),
+        F.length(whole("learned")).cast("long").alias("loss_chars"), F.sha2(whole("learned"), 256).alias("loss_sha256"), "formatted_chars",
+    )
