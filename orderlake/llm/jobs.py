@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
     chat_windows, cross_entropy, histogram_shards, periodic_runs, poisson_mix, quality_fm, quality_outliers, run_length_dedup, shingle_join,
-    site_spread, spaced_seeds,
+    site_spread, spaced_seeds, turn_repair,
 )
+from orderlake.llm.tables import written
 from orderlake.session import with_settings
 from orderlake.sources.tables import read_table
 
@@ -121,3 +124,15 @@ def training_windows_report(turns: DataFrame) -> DataFrame:
         "conv_id", F.aggregate("parts", F.lit(0).cast("long"), lambda n, part: n + part["n"]).alias("n_turns"), F.sha2(whole("turns"), 256).alias("turns_sha256"),
         F.length(whole("learned")).cast("long").alias("loss_chars"), F.sha2(whole("learned"), 256).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns for every ``conv_id`` of ``conversations``,
+    of which ``turns`` may have lost all rows."""
+    plans = written(turn_repair.repair_plans(turns), "repair-plans")
+    digests = turn_repair.turn_digests(turn_repair.repaired_turns(turns, plans))
+    parts = [conversations.select("conv_id").distinct(), plans, digests]
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("conv_id")
+    counts = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    nothing = F.sha2(F.lit(""), 256)
+    return found.agg(*counts, F.coalesce(F.max("audit"), F.lit("")).alias("audit"), F.coalesce(F.max("sha256"), nothing).alias("repaired_sha256"))
