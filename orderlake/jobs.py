@@ -17,7 +17,7 @@ from orderlake import session as sess
 from orderlake.functions import timestamps as ts
 from orderlake.functions.status import is_delivered
 from orderlake.operators.columns import drop_repeated_columns
-from orderlake.plans import gold, insights, reports
+from orderlake.plans import baskets, complaints, customers, gold, insights, lanes, reports
 from orderlake.plans.silver import build_silver, join_orders
 from orderlake.sinks.parquet import overwrite_parquet
 from orderlake.sources.parquet import read_parquet_dataset
@@ -251,3 +251,27 @@ def review_score_by_delivery_days(spark: SparkSession, tables_dir: str) -> DataF
     return insights.review_score_by_delivery_days(
         load_source_tables(spark, tables_dir), read_table(spark, tables_dir, "order_reviews")
     )
+
+
+@sess.with_settings
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of products with an order in common, and how much more often than chance."""
+    return baskets.products_bought_together(read_table(spark, tables_dir, "order_lines"))
+
+
+@sess.with_settings
+def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person's purchases and scores for recency, frequency and amount."""
+    return customers.customer_value_scores(load_source_tables(spark, tables_dir))
+
+
+@sess.with_settings
+def shipping_lane_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, distance, freight and delivery days between each pair of states."""
+    return lanes.shipping_lane_report(load_source_tables(spark, tables_dir), read_table(spark, tables_dir, "zip_geo"))
+
+
+@sess.with_settings
+def review_complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of reviews that complain or praise, and how many of each use it."""
+    return complaints.review_complaint_words(read_table(spark, tables_dir, "order_reviews"))

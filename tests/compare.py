@@ -8,6 +8,7 @@ import io
 import math
 import os
 from collections import Counter
+from decimal import Decimal
 
 import duckdb
 import pandas as pd
@@ -38,7 +39,7 @@ def _canon(value):
         return ts.isoformat()
     if isinstance(value, bool):
         return value
-    if isinstance(value, (int, float)):
+    if isinstance(value, (int, float, Decimal)):
         return round(float(value), 6)
     if hasattr(value, "item"):
         return _canon(value.item())
