@@ -9,6 +9,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from orderlake import session as sess
 from orderlake.functions import timestamps as ts
 from orderlake.functions.status import is_delivered
 from orderlake.operators.columns import drop_repeated_columns
-from orderlake.plans import baskets, complaints, customers, gold, insights, lanes, reports
+from orderlake.plans import baskets, complaints, customers, forecast, gold, insights, lanes, quarantine, reports, star
 from orderlake.plans.silver import build_silver, join_orders
 from orderlake.sinks.parquet import overwrite_parquet
 from orderlake.sources.parquet import read_parquet_dataset
@@ -171,6 +172,19 @@ def gold_delivered_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(gold.GOLD_TABLE)
 
 
+@sess.with_settings
+def reporting_star_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish delivered sales as five tables in schema gold, and return the lines."""
+    return star.publish_star(load_source_tables(spark, tables_dir), sess.new_run_dir(spark, "sales-star"))
+
+
+@sess.with_settings
+def source_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write sound and faulty rows of four source tables apart, and count both sides."""
+    tables = {name: read_table(spark, tables_dir, name) for name in quarantine.CHECKS}
+    return quarantine.quarantine_sources(tables, sess.new_run_dir(spark, "quarantine"))
+
+
 # --- reports ----------------------------------------------------------------------------
 
 
@@ -275,3 +289,9 @@ def shipping_lane_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def review_complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word of reviews that complain or praise, and how many of each use it."""
     return complaints.review_complaint_words(read_table(spark, tables_dir, "order_reviews"))
+
+
+@sess.with_settings
+def delivery_days_forecast(spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2023, 10, 1)) -> DataFrame:
+    """Forecast and actual delivery days of orders purchased from ``cutoff`` on, learned from those before."""
+    return forecast.delivery_days_forecast(load_source_tables(spark, tables_dir), read_table(spark, tables_dir, "zip_geo"), cutoff)
