@@ -18,8 +18,9 @@ from orderlake import session as sess
 from orderlake.functions import timestamps as ts
 from orderlake.functions.status import is_delivered
 from orderlake.operators.columns import drop_repeated_columns
+from orderlake.operators.joins import fanout_left_join
 from orderlake.plans import baskets, complaints, customers, forecast, gold, insights, lanes, quarantine, reports, star
-from orderlake.plans.silver import build_silver, join_orders
+from orderlake.plans.silver import build_silver, join_orders, prepare_sides
 from orderlake.sinks.parquet import overwrite_parquet
 from orderlake.sources.parquet import read_parquet_dataset
 from orderlake.sources.tables import load_source_tables, read_table
@@ -109,14 +110,14 @@ orders_with_categories = _stage("orders_with_categories", "translations")
 def repeated_columns_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders joined to customers and payments by expression, repeated keys resolved.
 
-    The expression joins keep both sides' ``customer_id`` and ``order_id``; the clean-up
-    keeps the first (order-side) copy of each.
+    The joins keep both sides' ``customer_id`` and ``order_id``; the clean-up keeps the first
+    (order-side) copy of each. Orders with very many payments are spread over tasks.
     """
-    orders = read_table(spark, tables_dir, "shop_orders")
-    customers = read_table(spark, tables_dir, "shoppers")
-    payments = read_table(spark, tables_dir, "order_payments")
-    joined = orders.join(customers, orders.customer_id == customers.customer_id, "left")
-    joined = joined.join(payments, orders.order_id == payments.order_id, "left")
+    tables = load_source_tables(spark, tables_dir)
+    sides = prepare_sides(tables, "payments")
+    joined = tables.orders.join(tables.customers, tables.orders.customer_id == tables.customers.customer_id, "left")
+    payments = sides.rights[0].withColumn("paid_order", F.col("order_id"))
+    joined = fanout_left_join(joined, [payments], "order_id", sides.hot).withColumnRenamed("paid_order", "order_id")
     return drop_repeated_columns(joined, keep="first")
 
 
