@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import partitions
+from orderlake.llm.tables import partitions, written
 
 #: A larger mean is drawn as a sum of independent parts of at most this mean.
 PART_MEAN = 16
@@ -61,6 +61,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """
     names = [c for c in docs.columns if c != "copy"]
     table = _distribution(rates.select(F.col("source").alias("rate_source"), "rate")).select("rate_source", "parts", "at_most")
+    table = written(table, "source-rates")  # so that Spark knows how small it is before it joins the texts
     own = docs.select(*(F.col(f"`{c}`").alias(f"c_{c}") for c in names))
     own = own.join(table, F.col("c_source").eqNullSafe(F.col("rate_source")))
 

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import new_run_dir
+
 VALUE = r"[A-Za-z0-9+/_=\-]{16,}"
 #: Neighbouring words that name a credential, and those that name another kind of identifier.
 CREDENTIAL_WORDS = r"(?i)(key|token|secret|passw|pwd|auth|credential|bearer)"
@@ -88,29 +90,41 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     return found.withColumns({c: columns[c].cast("double") for c in FEATURES})
 
 
-def train(findings: DataFrame, words: list[str], trees: int = 20, depth: int = 6, sample: int = 50_000, seed: int = 11) -> PipelineModel:
+def train(
+    findings: DataFrame, words: list[str], trees: int = 20, depth: int = 6, sample: int = 50_000, seed: int = 11
+) -> PipelineModel | None:
     """Fit a forest to labelled findings: the columns of ``candidates`` and ``is_secret`` (0 or 1).
 
-    About ``sample`` findings are used at most, chosen by a hash of their text.
+    About ``sample`` findings are used at most, chosen by a hash of their text. Without any
+    secret among them there is nothing to learn, and no forest.
     """
     findings = findings.where("is_secret is not null")
     share = int(1_000_000 * min(1.0, sample / max(findings.count(), 1)))
     findings = findings.where(F.pmod(F.xxhash64("before", "own", "after", F.lit(seed)), F.lit(1_000_000)) < share)
+    if findings.where("is_secret = 1").isEmpty():
+        return None
     rows = with_features(findings, words).withColumn("label", F.col("is_secret").cast("double"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt")
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows.select("label", *FEATURES))
+    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows.select("label", *FEATURES))
+    # A fitted model keeps a summary with its training rows, which would be sent to every task; a loaded one has none.
+    path = f"{new_run_dir(findings.sparkSession, 'secret-forest')}/model"
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def find_secrets(docs: DataFrame, findings: DataFrame, least_chance: float = 0.5) -> DataFrame:
     """All candidates of ``docs`` with the forest's ``chance`` and whether it takes them for a secret.
 
     ``doc_id``, ``word_at``, ``run_at``, ``shown`` (the first four characters), ``length``,
-    ``chance`` and ``is_secret``.
+    ``chance`` and ``is_secret``. If ``findings`` has no secrets, every chance is 0.
     """
     words = dictionary(findings)
     model = train(findings, words)
-    judged = model.transform(with_features(candidates(docs), words))
-    chance = vector_to_array("probability")[1]
+    if model is None:
+        judged, chance = candidates(docs), F.lit(0.0)
+    else:
+        judged = model.transform(with_features(candidates(docs), words))
+        chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
     return judged.select(
         "doc_id", "word_at", "run_at", F.substring("value", 1, 4).alias("shown"), F.length("value").alias("length"),
         chance.alias("chance"), (chance >= least_chance).alias("is_secret"),

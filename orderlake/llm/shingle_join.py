@@ -10,8 +10,9 @@ that reaches the threshold is missed:
    of each, so only those prefixes are shuffled, and common passages hardly occur in them.
 3. Sets that share a prefix shingle are candidates, unless a short summary of each (for
    groups of shingles, whether it has an odd number of them) shows that they differ in too
-   many. Frequent shingles pair their sets with
-   one leader first; sets that this leaves in different components are paired afterwards.
+   many. Where many sets share one, each is paired with a few leaders only, so that a group
+   of near copies gives pairs in proportion to its size; sets that this leaves in different
+   components are paired afterwards.
 4. Blocks of candidates are searched by counting occurrences in inverted lists: of a
    query's lists the long ones are set aside, the short ones are merged, and what occurs
    often enough is looked up in the long ones by binary search.
@@ -59,9 +60,13 @@ FREQUENT_SHINGLES = 1 << 20
 SHARED_IN_BATCH = 4
 #: Prefix entries (21 bytes) that one task matches at a time.
 BUCKET_ENTRIES = 1_500_000
+#: Sets of one shingle that are all paired with each other; more are paired with leaders first.
+CROWD = 32
+#: Leaders of a crowded shingle. A set that is similar to a good part of the others rarely misses all.
+LEADERS = 6
 #: Least number of groups of shingles in the summary of a set; larger sets have more.
 SUMMARY_BITS = 2048
-#: Number of groups in the summaries that are compared while frequent shingles are joined.
+#: Number of groups in the summaries that are compared while crowded shingles are joined.
 SHORT_BITS = 256
 #: Sets that one block of the search holds, about.
 BLOCK_SETS = 2_000
@@ -209,7 +214,7 @@ def _prefixes(frequent: np.ndarray, like: Similarity, buckets: int, common: bool
         order = _Order(frequent)
         for batch in batches:
             data, starts = flat_texts(batch["text"])
-            parts, seen, short = [], set(), []
+            parts, seen = [], set()
             for a, b in chunks(starts):
                 token, text = shingle_sets(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], like.width)
                 size, ids = set_ids(token, text, b - a)
@@ -221,16 +226,11 @@ def _prefixes(frequent: np.ndarray, like: Similarity, buckets: int, common: bool
                 keep = (place < like.prefix(size)[text]) & new[text] & ((rank > 0) == common)
                 n = size[text[keep]]
                 parts.append((token[keep], ids[text[keep]], n.astype(np.int32), place[keep].astype(np.int32)))
-                if common:
-                    short.append(_summaries(token, text, b - a, SHORT_BITS).view(np.int64)[text[keep]])
             if not parts:
                 continue
             token, ids, n, place = (np.concatenate(x) for x in zip(*parts))
             if common:
-                yield pa.RecordBatch.from_pydict(
-                    {"token": token.view(np.int64), "set_id": ids, "n": n, "place": place}
-                    | {f"s{i}": x for i, x in enumerate(np.concatenate(short).T.copy())}
-                )
+                yield pa.RecordBatch.from_pydict({"token": token.view(np.int64), "set_id": ids, "n": n, "place": place})
             else:
                 yield packed(token, {"token": token, "set_id": ids, "n": n, "place": place}, buckets)
 
@@ -238,31 +238,48 @@ def _prefixes(frequent: np.ndarray, like: Similarity, buckets: int, common: bool
 
 
 def _pairs_of_bucket(like: Similarity):
-    """Pairs of sets that share a shingle and can still be similar, judged by where it stands in each."""
+    """Pairs of sets that share a shingle and can still be similar, judged by where it stands in each.
+
+    All entries of a shingle are in one bucket, so whether it is crowded doesn't depend on how
+    documents lie in files. The entries of crowded shingles are returned too, without ``b``.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         token, ids = unpacked(table["token"], np.uint64), unpacked(table["set_id"], np.int64)
         n, place = unpacked(table["n"], np.int32).astype(np.int64), unpacked(table["place"], np.int32)
-        order = np.argsort(token)
-        first = first_of_runs(token[order])
-        twice = ~first
-        twice[:-1] |= ~first[1:]
-        order = order[twice]
-        token, ids, left = token[order], ids[order], (n - place)[order]
-        n, step, found = n[order], 1, []
-        at = np.arange(len(token))
-        while True:
-            at = at[at + step < len(token)]
-            at = at[token[at] == token[at + step]]
-            if not len(at):
-                break
-            a, b = at, at + step
-            good = (np.minimum(left[a], left[b]) >= like.overlap(n[a], n[b])) & (ids[a] != ids[b])
+        order = np.lexsort((ids, token))
+        order = order[first_of_runs(token[order]) | first_of_runs(ids[order])]  # copies of a set count once
+        first = np.flatnonzero(first_of_runs(token[order]))
+        size = np.diff(np.append(first, len(order)))
+        shared, first, size = order[np.repeat(size > 1, size)], first[size > 1], size[size > 1]
+        token, ids, n, place = token[shared], ids[shared], n[shared], place[shared]
+        found = []
+
+        def add(a: np.ndarray, b: np.ndarray) -> None:
+            good = (np.minimum((n - place)[a], (n - place)[b]) >= like.overlap(n[a], n[b])) & (ids[a] != ids[b])
             a, b = ids[a[good]], ids[b[good]]
             found.append(np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0))
-            step += 1
-        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+        crowded = np.repeat(size > CROWD, size)
+        at = np.flatnonzero(~crowded)
+        for step in range(1, CROWD):
+            at = at[at + step < len(token)]
+            at = at[token[at] == token[at + step]]
+            add(at, at + step)
+        at = np.flatnonzero(crowded)
+        for leader in range(LEADERS):
+            # The same sets lead wherever they occur, as all shingles have them in one order.
+            by_lot = at[np.lexsort((mix(ids[at].view(np.uint64) + np.uint64(leader)), token[at]))]
+            begin = first_of_runs(token[by_lot])
+            add(by_lot, by_lot[begin][np.cumsum(begin) - 1])
+        pairs = np.unique(np.concatenate(found), axis=0)
+        none = np.zeros(len(pairs), np.int64)
+        return pa.table({
+            "a": np.concatenate([pairs[:, 0], ids[at]]),
+            "b": pa.array(np.concatenate([pairs[:, 1], ids[at]]), mask=np.arange(len(pairs) + len(at)) >= len(pairs)),
+            "token": np.concatenate([none, token[at].view(np.int64)]), "n": np.concatenate([none, n[at]]).astype(np.int32),
+            "place": np.concatenate([none, place[at]]).astype(np.int32),
+        })
 
     return run
 
@@ -398,13 +415,23 @@ _SHORT = [f"s{i}" for i in range(SHORT_BITS // 64)]
 
 
 def _with_leaders(common: DataFrame) -> DataFrame:
-    """Each set of a frequent shingle paired with the least set of that shingle."""
-    leader = common.groupBy("token").agg(F.min("set_id").alias("a"))
-    return common.join(leader, "token").where("a < set_id").select("a", F.col("set_id").alias("b")).distinct()
+    """Each set of a frequent shingle paired with the shingle's leaders."""
+    lots = (F.min_by("set_id", F.xxhash64("set_id", F.lit(i))) for i in range(LEADERS))
+    leaders = common.groupBy("token").agg(F.array_distinct(F.array(*lots)).alias("leaders"))
+    pairs = common.join(leaders, "token").select("set_id", F.explode("leaders").alias("leader")).where("set_id != leader")
+    return pairs.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
+
+
+def _short_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Summaries folded to SHORT_BITS groups."""
+    for batch in batches:
+        folded = [np.bitwise_xor.reduce(np.frombuffer(x.as_buffer(), np.int64).reshape(-1, len(_SHORT))) for x in batch["bits"]]
+        columns = np.array(folded, np.int64).reshape(-1, len(_SHORT)).T.copy()
+        yield pa.RecordBatch.from_pydict({"set_id": batch["set_id"]} | dict(zip(_SHORT, columns)))
 
 
-def _left_apart(common: DataFrame, found: DataFrame, like: Similarity) -> DataFrame:
-    """Pairs within a frequent shingle that are in different components so far.
+def _left_apart(common: DataFrame, sets: DataFrame, found: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs within a crowded shingle that are in different components so far.
 
     Nearly all sets of such a shingle are one component by then; only the others are paired,
     with all sets of the shingle.
@@ -412,8 +439,11 @@ def _left_apart(common: DataFrame, found: DataFrame, like: Similarity) -> DataFr
     own = common.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     own = own.withColumn("component", F.coalesce("component", "set_id"))
     sizes = own.groupBy("token", "component").agg(F.count(F.lit(1)).alias("sets"))
-    main = sizes.groupBy("token").agg(F.max_by("component", F.struct("sets", "component")).alias("main"))
-    own = written(own.join(main, "token"), "frequent-shingles")
+    main = sizes.groupBy("token").agg(F.max_by("component", F.struct("sets", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
+    own = written(own.join(main.where("components > 1").drop("components"), "token"), "crowded-shingles")
+    one_of_each = sets.join(own.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.any_value("bits").alias("bits"))
+    short = one_of_each.mapInArrow(_short_summaries, "set_id long, " + ", ".join(f"{c} long" for c in _SHORT))
+    own = written(own.join(short, "set_id"), "crowded-shingles")
     left = own.where("component != main").select("token", *(F.col(c).alias(f"{c}_") for c in ("set_id", "n", "place", "component", *_SHORT)))
     needed = F.ceil(F.lit(like.percent) * (F.col("n") + F.col("n_")) / F.lit(100 + like.percent))
     differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_"))) for c in _SHORT), F.lit(0))
@@ -443,13 +473,14 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     buckets = total * (100 - like.percent) // 100 // BUCKET_ENTRIES + partitions(spark)
     packed_schema = "bucket int, token binary, set_id binary, n binary, place binary"
     rare = docs.mapInArrow(_prefixes(frequent, like, buckets, False), packed_schema)
-    rare = rare.groupBy("bucket").applyInArrow(_pairs_of_bucket(like), "a long, b long")
-    common_schema = "token long, set_id long, n int, place int, " + ", ".join(f"{c} long" for c in _SHORT)
-    common = written(docs.mapInArrow(_prefixes(frequent, like, buckets, True), common_schema).distinct(), "frequent-shingles")
-    pairs = written(rare.unionByName(_with_leaders(common)).distinct(), "candidates")
+    rare = written(rare.groupBy("bucket").applyInArrow(_pairs_of_bucket(like), "a long, b long, token long, n int, place int"), "bucket-pairs")
+    common = docs.mapInArrow(_prefixes(frequent, like, buckets, True), "token long, set_id long, n int, place int")
+    common = written(common.distinct(), "frequent-shingles")
+    pairs = written(rare.where("b is not null").select("a", "b").unionByName(_with_leaders(common)).distinct(), "candidates")
     links = written(_links(docs, sets, pairs, like), "links")
     found = components(links)
-    apart = written(_left_apart(common, found, like).join(pairs, ["a", "b"], "left_anti"), "candidates")
+    crowded = common.unionByName(rare.where("b is null").select("token", F.col("a").alias("set_id"), "n", "place"))
+    apart = written(_left_apart(crowded, sets, found, like).join(pairs, ["a", "b"], "left_anti"), "candidates")
     if not apart.isEmpty():
         found = components(links.unionByName(_links(docs, sets, apart, like)))
     own = sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select(

@@ -81,6 +81,30 @@ def test_near_duplicate_groups_equal_all_pairs(docs, corpus, monkeypatch, shared
     assert got == groups(corpus)
 
 
+def test_candidates_grow_with_the_number_of_near_copies(spark, monkeypatch):
+    """Copies of one text, each with its own changes, thinly spread over many partitions."""
+    random = np.random.default_rng(9)
+    original, rows = prose(random, 250).split(" "), []
+    for i in range(400):
+        words = list(original)
+        for at in random.choice(250, int(random.integers(0, 9)), replace=False):
+            words[at] = f"change{i}"
+        rows.append((i, " ".join(words)))
+    written, candidates = shingle_join.written, []
+
+    def counted(df, name):
+        out = written(df, name)
+        if name == "candidates":
+            candidates.append(out.count())
+        return out
+
+    monkeypatch.setattr(shingle_join, "written", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(100)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.near_duplicates(docs).collect()}
+    assert got == groups(rows)
+    assert max(candidates) < 20 * len(rows)  # all pairs would be 200 for each
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (100, 102), (7, 7), (200, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -223,6 +247,49 @@ def test_forest_drops_values_that_neighbours_name_otherwise(spark):
     assert len(got) == 200 and all(r.is_secret == (r.doc_id % 2 == 0) for r in got)
 
 
+def test_findings_without_secrets_give_no_secrets(spark):
+    # Made-up values, no real credentials.
+    texts = ["see commit 0123456789abcdef0123", "key = 0123456789abcdef0123"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secret_forest.candidates(docs)
+    for findings in (found.withColumn("is_secret", F.lit(0)), found.withColumn("is_secret", F.lit(0)).where("false")):
+        got = secret_forest.find_secrets(docs, findings).collect()
+        assert [(r.chance, r.is_secret) for r in got] == [(0.0, False)] * 2
+
+
+def test_statistics_equal_a_plain_count(spark, corpus):
+    random = np.random.default_rng(12)
+    texts = ["w2608692 b c k1 w2789139 b c k2 w2608692 b c", "a b c\na b c\n \n#x $y", None, "", *(t for _, t, *_ in corpus)]
+    texts += [" ".join(f"w{i}" for i in random.integers(0, 12, n)) for n in random.integers(1, 150, 60)]
+    got = quality_outliers.with_statistics(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert got[0].n_repeat_words == 6
+    for row, text in zip(sorted(got), texts):
+        words = WORD.findall(text or "")
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        often = Counter(windows)
+        repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(3)}
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        wanted = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated))
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == wanted
+        assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
+def test_junk_does_not_widen_the_limits_that_it_is_judged_by(spark):
+    random = np.random.default_rng(13)
+    good = [(i, prose(random, int(random.integers(80, 400)))) for i in range(600)]
+    junk = [(1000 + i, " ".join(["#$%" * 9 + "x" * int(n) for n in random.integers(40, 90, 200)])) for i in range(120)]
+    docs = spark.createDataFrame([(*row, "en", "web") for row in good + junk], "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id: r.kept for r in quality_outliers.quality_verdicts(docs).collect()}
+    assert not any(kept[i] for i, _ in junk) and sum(kept[i] for i, _ in good) > 590
+
+
+def test_central_parts_are_narrower_by_the_expected_ratio():
+    values = np.random.default_rng(14).normal(size=(200_000, len(quality_outliers.VECTOR)))
+    distance = (values**2).sum(1)
+    inside = values[distance <= np.quantile(distance, 0.75)]
+    assert quality_outliers._spread_of_part(0.75) == pytest.approx(inside.var(0).mean(), rel=0.01)
+
+
 def test_every_run_of_a_word_is_a_candidate(spark):
     # Made-up values, no real credentials.
     one, two = "wJalrMadeUp0123456789", "zzMadeUpToo9876543210"
@@ -233,6 +300,11 @@ def test_every_run_of_a_word_is_a_candidate(spark):
     assert got == [(0, 1, one, True), (0, 2, two, False), (1, 0, f"API_KEY={one}", True), (2, 0, one, True), (3, 0, one, True), (4, 0, one, False)]
 
 
+def _secrets(docs):
+    found = secret_forest.candidates(docs)
+    return secret_forest.find_secrets(docs, found.withColumn("is_secret", secret_forest.assigned_to("token|key").cast("int"))).withColumnRenamed("length", "size")
+
+
 def everything(docs, spark):
     items = spark.createDataFrame([(1, "never found in any of the texts at all")], "item_id long, text string")
     yield run_length_dedup.remove_earlier_passages(docs)
@@ -242,6 +314,7 @@ def everything(docs, spark):
     yield spaced_seeds.without_benchmark(docs, items)
     yield histogram_shards.shard_by_bytes(docs, F.lit(1), F.xxhash64("text"))
     yield site_spread.without_shared_lines(docs)
+    yield docs.join(_secrets(docs).groupBy("doc_id").count(), "doc_id", "left")
     yield quality_fm.with_scores(docs, quality_fm.train(docs, docs.selectExpr("doc_id", "1 as label")))
 
 
