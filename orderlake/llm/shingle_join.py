@@ -67,7 +67,7 @@ LEADERS = 6
 #: Least number of groups of shingles in the summary of a set; larger sets have more.
 SUMMARY_BITS = 2048
 #: Number of groups in the summaries that are compared while crowded shingles are joined.
-SHORT_BITS = 256
+SHORT_BITS = 512
 #: Sets that one block of the search holds, about.
 BLOCK_SETS = 2_000
 
@@ -268,10 +268,9 @@ def _pairs_of_bucket(like: Similarity):
             add(at, at + step)
         at = np.flatnonzero(crowded)
         for leader in range(LEADERS):
-            # The same sets lead wherever they occur, as all shingles have them in one order.
-            by_lot = at[np.lexsort((mix(ids[at].view(np.uint64) + np.uint64(leader)), token[at]))]
-            begin = first_of_runs(token[by_lot])
-            add(by_lot, by_lot[begin][np.cumsum(begin) - 1])
+            # The sets with the least ids lead, so that nearly the same ones do for all shingles.
+            begin = np.flatnonzero(first_of_runs(token[at]))
+            add(at, at[np.repeat(begin + leader, np.diff(np.append(begin, len(at))))])
         pairs = np.unique(np.concatenate(found), axis=0)
         none = np.zeros(len(pairs), np.int64)
         return pa.table({
@@ -341,7 +340,22 @@ class InvertedLists:
         return found[shared[found] >= needed[found]]
 
 
+def _spanning(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` sets the least one that it reaches over the given links."""
+    least = np.arange(count)
+    while True:
+        new = least.copy()
+        np.minimum.at(new, one, least[other])
+        np.minimum.at(new, other, least[one])
+        new = new[new]
+        if (new == least).all():
+            return least
+        least = new
+
+
 def _links_of_block(like: Similarity):
+    """Links that join the similar sets of a block: one for each set, not one for each pair."""
+
     def run(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table["set_id"].to_numpy(), return_index=True)
         asks = set(table.filter(table["asks"])["set_id"].to_pylist())
@@ -351,10 +365,11 @@ def _links_of_block(like: Similarity):
         for number, own in enumerate(ids):
             if int(own) in asks:
                 found = lists.search(sets[number], like)
-                links.append(np.stack([np.full(len(found), own), ids[found]], 1))
-        links = np.concatenate(links) if links else np.zeros((0, 2), np.int64)
-        links = links[links[:, 0] != links[:, 1]]
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+                links.append(np.stack([np.full(len(found), number), found]))
+        one, other = np.concatenate(links, axis=1) if links else np.zeros((2, 0), np.int64)
+        least = _spanning(one, other, len(ids))
+        joined = np.flatnonzero(least != np.arange(len(ids)))
+        return pa.table({"a": ids[least[joined]], "b": ids[joined]})
 
     return run
 
@@ -415,9 +430,9 @@ _SHORT = [f"s{i}" for i in range(SHORT_BITS // 64)]
 
 
 def _with_leaders(common: DataFrame) -> DataFrame:
-    """Each set of a frequent shingle paired with the shingle's leaders."""
-    lots = (F.min_by("set_id", F.xxhash64("set_id", F.lit(i))) for i in range(LEADERS))
-    leaders = common.groupBy("token").agg(F.array_distinct(F.array(*lots)).alias("leaders"))
+    """Each set of a frequent shingle paired with the shingle's leaders: the least id of every LEADERS-th part of the ids."""
+    part = F.pmod(F.col("set_id"), F.lit(LEADERS))
+    leaders = common.groupBy("token").agg(F.array_compact(F.array(*(F.min(F.when(part == i, F.col("set_id"))) for i in range(LEADERS)))).alias("leaders"))
     pairs = common.join(leaders, "token").select("set_id", F.explode("leaders").alias("leader")).where("set_id != leader")
     return pairs.select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
 
