@@ -26,8 +26,9 @@ from orderlake.llm.textarrays import chunks, first_of_runs, flat_texts, mix, pac
 
 #: Weight of the single words' frequencies, as so many further occurrences of each context.
 SMOOTHING = 20.0
-#: Bytes of text in a block of documents. A longer text is a block of its own.
-BLOCK_BYTES = 2_000_000
+#: Bytes of text in a block of documents. A longer text is a block of its own. In a larger block
+#: more words find their n-gram already there, so fewer are sent.
+BLOCK_BYTES = 5_000_000
 #: Bytes of text whose n-grams fill a bucket.
 BUCKET_BYTES = 12_000_000
 
@@ -53,14 +54,25 @@ class _Grams:
         self.before = np.where(first, at[-1], np.roll(self.word, 1)) if len(word) else self.word
 
 
+def _stored(documents: pa.RecordBatch) -> bytes:
+    """Documents as one compressed value: they are written once and sent once."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(documents)
+    return out.getvalue().to_pybytes()
+
+
+def _restored(documents: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(documents.as_buffer()).read_all()
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as one row a block."""
     block = TaskContext.get().partitionId() << 33
     for batch in batches:
         _, starts = flat_texts(batch["text"])
         for a, b in chunks(starts, BLOCK_BYTES):
-            part = {c: pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch[c][a:b]) for c in ("doc_id", "text")}
-            yield pa.RecordBatch.from_pydict({"block": [block], "n_bytes": [int(starts[b] - starts[a])], **part})
+            yield pa.RecordBatch.from_pydict({"block": [block], "n_bytes": [int(starts[b] - starts[a])], "documents": [_stored(batch.slice(a, b - a))]})
             block += 1
 
 
@@ -91,7 +103,7 @@ def _counts_of_blocks(buckets: int, model: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, block in enumerate(batch["block"].to_pylist()):
-                yield _packed_counts(*flat_texts(batch["text"][i].values), buckets, block, model)
+                yield _packed_counts(*flat_texts(_restored(batch["documents"][i])["text"]), buckets, block, model)
 
     return run
 
@@ -134,16 +146,16 @@ def _scores(totals: np.ndarray, distinct: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                texts = batch["text"][i].values
-                grams = _Grams(*flat_texts(texts))
+                documents = _restored(batch["documents"][i])
+                grams = _Grams(*flat_texts(documents["text"]))
                 parts = sorted(batch["sums"][i].as_py() or [], key=lambda x: x["bucket"])
                 count = np.concatenate([np.zeros((0, 2), np.int64), *(_from_bytes(x["counts"]) for x in parts)])
                 single = (count[grams.word] + 0.5) / (totals + 0.5 * distinct)
                 chance = (count[grams.pair] + SMOOTHING * single) / (count[grams.before] + SMOOTHING)
                 loss = np.log(chance[:, 0]) - np.log(chance[:, 1])
-                words = np.bincount(grams.text, minlength=len(texts))
-                score = np.bincount(grams.text, loss, len(texts)) / np.maximum(words, 1)
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][i].values, "n_words": words, "difference": pa.array(score, mask=words == 0)})
+                words = np.bincount(grams.text, minlength=len(documents))
+                score = np.bincount(grams.text, loss, len(documents)) / np.maximum(words, 1)
+                yield pa.RecordBatch.from_pydict({"doc_id": documents["doc_id"].combine_chunks(), "n_words": words, "difference": pa.array(score, mask=words == 0)})
 
     return run
 
@@ -155,13 +167,12 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, background: Dat
     difference (null). An empty target makes all differences about those of a uniform model.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"block long, n_bytes long, doc_id array<{kind}>, text array<string>"
-    blocks = written(docs.select("doc_id", "text").mapInArrow(_blocks, schema), "text-blocks")
+    blocks = written(docs.select("doc_id", "text").mapInArrow(_blocks, "block long, n_bytes long, documents binary"), "text-blocks")
     corpora = [(1, target.select("text"))] + ([] if background is None else [(0, background.select("text"))])
     size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     size += sum(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0 for _, texts in corpora)
     buckets = size // BUCKET_BYTES + partitions(docs.sparkSession)
-    counts = blocks.select("block", "text").mapInArrow(_counts_of_blocks(buckets, 0 if background is None else None), _COUNTS)
+    counts = blocks.select("block", "documents").mapInArrow(_counts_of_blocks(buckets, 0 if background is None else None), _COUNTS)
     for model, texts in corpora:
         counts = counts.unionByName(texts.mapInArrow(_counts_of_texts(buckets, model), _COUNTS))
     sums = written(counts.groupBy("bucket").applyInArrow(_sums, "block long, bucket int, counts binary, totals array<long>"), "ngram-counts")
@@ -169,4 +180,4 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, background: Dat
     totals = [x or 0 for x in totals]
     own = sums.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("bucket", "counts")).alias("sums"))
     scores = _scores(np.array(totals[:2], np.float64), totals[2])
-    return blocks.join(own, "block", "left").select("doc_id", "text", "sums").mapInArrow(scores, f"doc_id {kind}, n_words long, difference double")
+    return blocks.join(own, "block", "left").select("documents", "sums").mapInArrow(scores, f"doc_id {kind}, n_words long, difference double")
