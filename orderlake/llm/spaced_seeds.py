@@ -29,6 +29,11 @@ from orderlake.llm.textarrays import chunks, first_of_runs, flat_texts, mix, wor
 #: Bytes of benchmark text that a task holds at a time.
 BLOCK_BYTES = 16_000_000
 
+#: Candidates proposed at a time, and words compared at a time: a phrase that many items and
+#: documents share gives very many of both. An item longer than that is compared alone.
+CANDIDATES_AT_ONCE = 200_000
+WORDS_AT_ONCE = 2_000_000
+
 #: An odd factor for each place in a window.
 _FACTORS = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
@@ -98,40 +103,69 @@ class _Items:
 
     def found(self, word: np.ndarray, text: np.ndarray) -> dict[str, np.ndarray]:
         """Text number, item number, words in common and the text's word where the item would begin."""
-        hits = []
-        for mask, at, own in _picked(word, text, list(self.tables)):
-            value, item, place, maybe = self.tables[mask]
+        # Windows with a hash of the items', in the order of the text, and where their items are listed.
+        windows = [(np.zeros(0, np.int64),) * 4]
+        for number, (mask, at, own) in enumerate(_picked(word, text, list(self.tables))):
+            value, *_, maybe = self.tables[mask]
             keep = maybe[own >> np.uint64(44)]
             at, own = at[keep], own[keep]
             a, b = np.searchsorted(value, own, "left"), np.searchsorted(value, own, "right")
-            size = b - a
-            take = np.arange(size.sum()) + np.repeat(a - (np.cumsum(size) - size), size)
-            at = np.repeat(at, size)
-            hits.append(np.stack([text[at], item[take], at - place[take]], 1))
-        hits = np.unique(np.concatenate(hits), axis=0) if hits else np.zeros((0, 3), int)
+            windows.append(tuple(x[b > a] for x in (at, np.full(len(at), number), a, b - a)))
+        at, table, first, size = (np.concatenate(x) for x in zip(*windows))
+        order = np.argsort(at, kind="stable")
+        at, table, first, size = at[order], table[order], first[order], size[order]
+        best = [np.zeros((0, 4), np.int64)]
+        for a, b in _slices(size, CANDIDATES_AT_ONCE):
+            hits = np.unique(np.concatenate([self._proposed(text, at[a:b], first[a:b], size[a:b], table[a:b] == i, t) for i, t in enumerate(self.tables.values())]), axis=0)
+            for c, d in _slices(self.size[hits[:, 1]], WORDS_AT_ONCE):
+                best.append(self._compared(word, text, hits[c:d]))
+        number, item, common, begin = _best(np.concatenate(best)).T
+        return {"text": number, "item": item, "common": common, "begin": begin}
+
+    @staticmethod
+    def _proposed(text, at, first, size, own, table) -> np.ndarray:
+        """Text, item and where the item would begin, for the windows that are a mask's ``own``."""
+        _, item, place, _ = table
+        at, first, size = at[own], first[own], size[own]
+        take = np.arange(size.sum()) + np.repeat(first - (np.cumsum(size) - size), size)
+        at = np.repeat(at, size)
+        return np.stack([text[at], item[take], at - place[take]], 1)
+
+    def _compared(self, word: np.ndarray, text: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """Of the proposed places those with enough words in common, the best for each text and item."""
         number, item, begin = hits.T
         size = self.size[item]
         ends = np.cumsum(size)
-        step = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - size, size)
+        step = np.arange(ends[-1]) - np.repeat(ends - size, size)
         place = np.repeat(begin, size) + step
         inside = (place >= 0) & (place < len(word))
         place = np.where(inside, place, 0)
-        same = inside & (text[place] == np.repeat(number, size)) if len(word) else inside
-        same &= word[place] == self.word[np.repeat(self.first[item], size) + step] if len(word) else inside
+        same = inside & (text[place] == np.repeat(number, size))
+        same &= word[place] == self.word[np.repeat(self.first[item], size) + step]
         sums = np.concatenate([[0], np.cumsum(same)])
         stretch = np.minimum(size, self._seeds.stretch)
-        last = step + 1 >= np.repeat(stretch, size)
-        end = np.flatnonzero(last)
+        end = np.flatnonzero(step + 1 >= np.repeat(stretch, size))
         width = np.repeat(stretch, size)[end]
         good = 100 * (sums[end + 1] - sums[end + 1 - width]) >= self._seeds.percent * width
-        owner = np.repeat(np.arange(len(size)), size)[end[good]]
-        owner = np.unique(owner)
+        owner = np.unique(np.repeat(np.arange(len(size)), size)[end[good]])
         common = sums[ends[owner]] - sums[ends[owner] - size[owner]]
-        order = np.lexsort((begin[owner], -common, item[owner], number[owner]))
-        owner, common = owner[order], common[order]
-        best = first_of_runs(number[owner]) | first_of_runs(item[owner])
-        owner, common = owner[best], common[best]
-        return {"text": number[owner], "item": item[owner], "common": common, "begin": begin[owner]}
+        return _best(np.stack([number[owner], item[owner], common, begin[owner]], 1))
+
+
+def _slices(size: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of entries with sizes of at most ``limit`` together, or of one larger entry."""
+    ends, first = np.cumsum(size), 0
+    while first < len(size):
+        last = int(np.searchsorted(ends, limit + (ends[first - 1] if first else 0), "right"))
+        yield first, max(last, first + 1)
+        first = max(last, first + 1)
+
+
+def _best(found: np.ndarray) -> np.ndarray:
+    """For each text and item the row with most words in common, the earliest of several."""
+    number, item, common, begin = found.T
+    found = found[np.lexsort((begin, -common, item, number))]
+    return found[first_of_runs(found[:, 0]) | first_of_runs(found[:, 1])]
 
 
 def _blocks(benchmark: DataFrame, seeds: Seeds) -> Iterator[_Items]:
