@@ -19,7 +19,7 @@ from orderlake.functions import timestamps as ts
 from orderlake.functions.status import is_delivered
 from orderlake.operators.columns import drop_repeated_columns
 from orderlake.operators.joins import fanout_left_join
-from orderlake.plans import baskets, complaints, customers, forecast, gold, insights, lanes, quarantine, reports, star
+from orderlake.plans import baskets, cities, complaints, customers, forecast, gold, insights, lanes, payments, quarantine, reports, retention, star
 from orderlake.plans.silver import build_silver, join_orders, prepare_sides
 from orderlake.sinks.parquet import overwrite_parquet
 from orderlake.sources.parquet import read_parquet_dataset
@@ -296,3 +296,28 @@ def review_complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_days_forecast(spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2023, 10, 1)) -> DataFrame:
     """Forecast and actual delivery days of orders purchased from ``cutoff`` on, learned from those before."""
     return forecast.delivery_days_forecast(load_source_tables(spark, tables_dir), read_table(spark, tables_dir, "zip_geo"), cutoff)
+
+
+@sess.with_settings
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every order cost against what was paid for it."""
+    return payments.payment_reconciliation(*(read_table(spark, tables_dir, name) for name in ("shop_orders", "order_lines", "order_payments")))
+
+
+@sess.with_settings
+def payment_split_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment divided among the lines of its order, to the cent."""
+    return payments.payment_split_by_line(read_table(spark, tables_dir, "order_payments"), read_table(spark, tables_dir, "order_lines"))
+
+
+@sess.with_settings
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who ordered in later months."""
+    return retention.customer_cohort_retention(read_table(spark, tables_dir, "shop_orders"), read_table(spark, tables_dir, "shoppers"))
+
+
+@sess.with_settings
+def city_spellings_unify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write customers, sellers and geolocation with one spelling for each city; return all spellings."""
+    tables = {name: read_table(spark, tables_dir, name) for name in cities.CITY_COLUMNS}
+    return cities.unify_city_spellings(tables, sess.new_run_dir(spark, "cities"))

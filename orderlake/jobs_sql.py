@@ -7,7 +7,9 @@ their statement; jobs whose result cannot be stated in SQL (previews, failures)
 
 from __future__ import annotations
 
-from orderlake.plans import insights_sql, marketing_sql, quarantine_sql, reports_sql, silver_sql, star_sql
+from orderlake.plans import (
+    cities_sql, insights_sql, marketing_sql, payments_sql, quarantine_sql, reports_sql, retention_sql, silver_sql, star_sql,
+)
 from orderlake.plans.silver_sql import format_ts_sql, joined_orders_sql, parse_ts_sql
 
 #: Order rows with the three order timestamps parsed.
@@ -71,6 +73,10 @@ REFERENCE_SQL = {
     "review_score_by_delivery_days": insights_sql.REVIEW_SCORE_BY_DELIVERY_DAYS_SQL,
     "reporting_star_publish": star_sql.SALES_LINES_SQL,
     "source_quarantine": quarantine_sql.SOURCE_QUARANTINE_SQL,
+    "payment_reconciliation": payments_sql.PAYMENT_RECONCILIATION_SQL,
+    "payment_split_by_line": payments_sql.PAYMENT_SPLIT_BY_LINE_SQL,
+    "customer_cohort_retention": retention_sql.CUSTOMER_COHORT_RETENTION_SQL,
+    "city_spellings_unify": cities_sql.CITY_SPELLINGS_SQL,
     "products_bought_together": marketing_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customer_value_scores": marketing_sql.CUSTOMER_VALUE_SCORES_SQL,
     "shipping_lane_report": marketing_sql.SHIPPING_LANE_REPORT_SQL,
