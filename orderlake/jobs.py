@@ -21,8 +21,8 @@ from orderlake.operators.columns import drop_repeated_columns
 from orderlake.operators.joins import fanout_left_join
 from orderlake.plans import baskets, cities, complaints, customers, forecast, gold, insights, lanes, payments, quarantine, reports, retention, star
 from orderlake.plans.silver import build_silver, join_orders, prepare_sides
-from orderlake.sinks.parquet import overwrite_parquet
-from orderlake.sources.parquet import read_parquet_dataset
+from orderlake.sinks.parquet import overwrite_by_value, overwrite_parquet
+from orderlake.sources.parquet import read_by_value, read_parquet_dataset
 from orderlake.sources.tables import load_source_tables, read_table
 
 log = logging.getLogger(__name__)
@@ -57,17 +57,11 @@ def silver_orders_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_orders_partitioned(
     spark: SparkSession, tables_dir: str, partition_by: str = "order_status"
 ) -> DataFrame:
-    """Write silver partitioned by one column, then read the whole dataset back.
-
-    Folders are named after a marked copy of the column, because a folder name cannot tell
-    empty text from NULL; the column itself stays in the files.
-    """
+    """Write silver partitioned by one column, then read the whole dataset back."""
     silver = build_silver(load_source_tables(spark, tables_dir))
     path = f"{sess.new_run_dir(spark, 'silver-partitioned')}/orders"
-    folder = f"{partition_by}_folder"
-    marked = silver.withColumn(folder, F.concat(F.lit("="), F.col(partition_by).cast("string")))
-    overwrite_parquet(marked, path, partition_by=folder)
-    return read_parquet_dataset(spark, path, schema=silver.schema).select(silver.columns)
+    overwrite_by_value(silver, path, partition_by)
+    return read_by_value(spark, path, silver.schema, partition_by)
 
 
 @sess.with_settings

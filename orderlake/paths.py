@@ -46,3 +46,9 @@ def make_dirs(spark: SparkSession, path: str) -> None:
 
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made, with all it holds."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)

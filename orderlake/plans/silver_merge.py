@@ -26,7 +26,7 @@ from orderlake.plans.silver import (
     CUSTOMER_COLUMNS, DELIVERY_DAYS, LINE_COLUMNS, ORDER_COLUMNS, PAYMENT_COLUMNS, PRODUCT_COLUMNS, SELLER_COLUMNS, SILVER_COLUMNS,
     TRANSLATION_COLUMNS, JoinOptions, build_silver, prepare_sides,
 )
-from orderlake.session import new_run_dir
+from orderlake.session import new_run_dir, temporary_run_dirs
 from orderlake.sources.tables import SourceTables
 
 #: The folder column: the month of purchase as yyyy-MM, or NO_MONTH without a purchase time.
@@ -115,6 +115,11 @@ def merge_silver(t: SourceTables, path: str, opts: JoinOptions | None = None) ->
     complete. If a run stops while months are being replaced, the next one finds the orders
     that are still old and replaces them.
     """
+    with temporary_run_dirs(t.orders.sparkSession):
+        return _merge(t, path, opts)
+
+
+def _merge(t: SourceTables, path: str, opts: JoinOptions | None) -> int:
     spark = t.orders.sparkSession
     if not paths.has_entries(spark, path):
         silver = build_silver(t, opts=opts).withColumn(MONTH, purchase_month())

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import functools
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -133,8 +136,31 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+#: For each thread the run folders made inside its open ``temporary_run_dirs`` blocks.
+_open_blocks = threading.local()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run of a job."""
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     paths.make_dirs(spark, path)
+    for made in getattr(_open_blocks, "made", []):
+        made.append(path)
     return path
+
+
+@contextmanager
+def temporary_run_dirs(spark: SparkSession) -> Iterator[None]:
+    """Remove the run folders that this thread makes inside the block when it ends.
+
+    For jobs whose result is written somewhere else by then. A DataFrame that was built inside
+    can't be read afterwards if it comes from such a folder.
+    """
+    made: list[str] = []
+    _open_blocks.made = [*getattr(_open_blocks, "made", []), made]
+    try:
+        yield
+    finally:
+        _open_blocks.made = _open_blocks.made[:-1]
+        for path in made:
+            paths.remove(spark, path)

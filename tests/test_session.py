@@ -2,7 +2,8 @@
 
 import os
 
-from orderlake.session import REQUIRED_SETTINGS, _plain_local, apply_settings, new_run_dir, shared_dir, with_settings
+from orderlake import paths
+from orderlake.session import REQUIRED_SETTINGS, _plain_local, apply_settings, new_run_dir, shared_dir, temporary_run_dirs, with_settings
 
 
 def test_plain_local_paths():
@@ -29,3 +30,12 @@ def test_settings_are_pinned_before_a_job(spark):
     assert job(spark) == "UTC"
     apply_settings(spark)
     assert all(spark.conf.get(k) == v for k, v in REQUIRED_SETTINGS.items())
+
+
+def test_temporary_run_dirs_are_removed_and_others_stay(spark):
+    outside = new_run_dir(spark, "stays")
+    with temporary_run_dirs(spark):
+        inside = new_run_dir(spark, "goes")
+        spark.range(3).write.parquet(f"{inside}/rows")
+        assert paths.has_entries(spark, inside)
+    assert not paths.exists(spark, inside) and paths.exists(spark, outside)
