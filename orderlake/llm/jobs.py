@@ -11,7 +11,7 @@ from orderlake.llm import (
     chat_windows, cross_entropy, histogram_shards, periodic_runs, poisson_mix, quality_fm, quality_outliers, run_length_dedup, shingle_join,
     site_spread, spaced_seeds, turn_repair,
 )
-from orderlake.llm.tables import written
+from orderlake.llm.tables import picked, written
 from orderlake.session import with_settings
 from orderlake.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def earlier_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
 def likeness_to_good_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Cross-entropy difference of every document between texts labelled as good and the whole corpus."""
     docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
-    return cross_entropy.cross_entropy_difference(docs, docs.join(labels.where("quality = 1"), "doc_id", "left_semi"))
+    return cross_entropy.cross_entropy_difference(docs, picked(docs, labels.where("quality = 1").select("doc_id"), "good-documents"))
 
 
 @with_settings

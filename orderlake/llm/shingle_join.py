@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import NO_ID, components, partitions, written
+from orderlake.llm.tables import NO_ID, components, partitions, picked, written
 from orderlake.llm.textarrays import chunks, first_of_runs, flat_texts, mix, packed, unpacked, word_hashes
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -63,7 +63,7 @@ BUCKET_ENTRIES = 1_500_000
 #: Sets of one shingle that are all paired with each other; more are paired with leaders first.
 CROWD = 32
 #: Leaders of a crowded shingle. A set that is similar to a good part of the others rarely misses all.
-LEADERS = 6
+LEADERS = 3
 #: Least number of groups of shingles in the summary of a set; larger sets have more.
 SUMMARY_BITS = 2048
 #: Number of groups in the summaries that are compared while crowded shingles are joined.
@@ -408,7 +408,7 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Similarity)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     holders = holders.join(wanted, "set_id", "left_semi").select("doc_id")
     tokens = written(
-        docs.join(holders, "doc_id", "left_semi").select("text").mapInArrow(_set_tokens(like.width), "set_id long, tokens binary"),
+        picked(docs, holders, "candidate-documents").select("text").mapInArrow(_set_tokens(like.width), "set_id long, tokens binary"),
         "shingle-sets",
     )
     nearest = pairs.groupBy(F.col("b").alias("a")).agg(F.min("a").alias("key"))

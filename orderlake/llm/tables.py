@@ -23,6 +23,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Most keys that are sent to all tasks to pick rows; beyond, the rows are shuffled by key.
+SENT_KEYS = 4_000_000
+
+
+def picked(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The ``rows`` whose key, the one column of ``keys``, is among those; NULL never is.
+
+    The keys are written and counted first. Texts then stay where they are as long as few
+    enough keys are wanted.
+    """
+    keys = written(keys, name)
+    keys = F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
+    return rows.join(keys, keys.columns, "left_semi")
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
