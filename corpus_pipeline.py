@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps. Each takes a session, the documents that the step before it
 kept, and the folder of tables, and returns a DataFrame; ``run`` applies them in order,
-writing each result to the shared folder and reading it again.
+writing each result to the shared folder and reading it again. What a stage wrote on the way
+to its result is removed.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import histogram_shards, poisson_mix, quality_outliers, shingle_join, spaced_seeds
-from orderlake.llm.tables import written
-from orderlake.session import apply_settings
+from orderlake.llm.tables import picked, written
+from orderlake.session import apply_settings, new_run_dir, temporary_run_dirs
 from orderlake.sources.tables import read_table
 
 
@@ -26,7 +27,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents of the ``rows`` with one of ``keys``."""
-    return rows.join(keys, "key", "left_semi").select("row.*")
+    return picked(rows, keys, "kept-keys").select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -75,5 +76,9 @@ def run(spark: SparkSession, tables: str) -> DataFrame:
     apply_settings(spark)
     docs = read_table(spark, tables, "documents")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables), name.replace(" ", "-"))
+        path = f"{new_run_dir(spark, name.replace(' ', '-'))}/data"
+        with temporary_run_dirs(spark):
+            kept = stage(spark, docs, tables)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs
