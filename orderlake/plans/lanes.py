@@ -44,7 +44,8 @@ def parcels(t: SourceTables, points: DataFrame) -> DataFrame:
 def shipping_lane_report(t: SourceTables, points: DataFrame) -> DataFrame:
     """Per seller state and customer state: lines, those with both positions, and mean distance, freight and delivery days."""
     known = parcels(t, points).where("seller_state IS NOT NULL AND customer_state IS NOT NULL")
+    freight = F.sum(F.col("freight").cast("decimal(28,10)")).cast("double") / F.count("freight")  # the same in any order of rows
     return known.groupBy("seller_state", "customer_state").agg(
         F.count(F.lit(1)).alias("line_count"), F.count("distance_km").alias("located_lines"), F.avg("distance_km").alias("avg_distance_km"),
-        F.avg("freight").alias("avg_freight"), F.avg("days").alias("avg_delivery_days"),
+        freight.alias("avg_freight"), F.avg("days").alias("avg_delivery_days"),
     )

@@ -60,7 +60,7 @@ WITH z AS (
        LEFT JOIN z a ON a.zip = s.seller_zip_code_prefix LEFT JOIN z b ON b.zip = c.customer_zip_code_prefix
      )
 SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS line_count, CAST(count(km) AS BIGINT) AS located_lines,
-       avg(km) AS avg_distance_km, avg(freight_value) AS avg_freight, avg(days) AS avg_delivery_days
+       avg(km) AS avg_distance_km, CAST(sum(CAST(freight_value AS DECIMAL(28,10))) AS DOUBLE) / count(freight_value) AS avg_freight, avg(days) AS avg_delivery_days
 FROM x WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL GROUP BY ALL
 """
 
