@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlake import paths
 from orderlake.functions import timestamps as ts
 from orderlake.plans.silver import (
-    CUSTOMER_COLUMNS, DELIVERY_DAYS, LINE_COLUMNS, ORDER_COLUMNS, PAYMENT_COLUMNS, PRODUCT_COLUMNS, SELLER_COLUMNS, SILVER_COLUMNS,
+    CUSTOMER_COLUMNS, DELIVERY_DAYS, LINE_COLUMNS, ORDER_COLUMNS, PAYMENT_COLUMNS, PRODUCT_COLUMNS, SELLER_COLUMNS,
     TRANSLATION_COLUMNS, JoinOptions, build_silver, prepare_sides,
 )
 from orderlake.session import new_run_dir, temporary_run_dirs

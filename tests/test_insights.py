@@ -1,6 +1,5 @@
 """Insights and jobs over small tables written by hand."""
 
-import os
 
 import pytest
 
