@@ -1,12 +1,14 @@
 """Stored silver brought up to date: the result equals a rebuild, and only changed months are written."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, tables_dir
 from orderlake import schemas
+from orderlake.plans import silver_merge
 from orderlake.plans.silver import SILVER_COLUMNS, build_silver
 from orderlake.plans.silver_merge import MONTH, changed_orders, merge_silver, read_merged_silver
 from orderlake.sources.tables import SourceTables, load_source_tables
@@ -103,3 +105,36 @@ def test_months_may_come_and_go(spark, scratch, small):
     assert read_merged_silver(spark, path).count() == 0
     assert merge_silver(first, path) == 3
     assert_current(spark, path, first)
+
+
+def test_finding_changed_orders_shuffles_hashes_only(spark, scratch, tables):
+    merge_silver(tables, f"{scratch}/orders")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = silver_merge.changed_keys(read_merged_silver(spark, f"{scratch}/orders"), tables)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt_by = set(re.findall(r"hashpartitioning\((\w+)#", plan))
+    # Only the products, a small table, are shuffled as they are, to find their translations.
+    assert dealt_by == {"order_key", "customer_key", "seller_key", "product_key", "product_category_name"}
+
+
+def test_rows_without_an_order_id_belong_to_no_order(spark, small):
+    """Made-up rows: an order, a payment and a line that all lack the order's id."""
+    rows = small | {"orders": small["orders"] + [(None, "c1", "created", "2023-01-01", None, None, None, None)],
+                    "payments": small["payments"] + [(None, 1, "card", 1, 1.0)], "order_lines": small["order_lines"] + [(None, 1, "p1", "s1", None, 1.0, 1.0)]}
+    t = frames(spark, rows)
+    assert changed_orders(build_silver(t), t).isEmpty()
+    assert [r.order_id for r in changed_orders(build_silver(frames(spark, small)), t).collect()] == [None]
+
+
+def test_many_changed_orders_are_replaced_like_few(spark, scratch, small, monkeypatch):
+    monkeypatch.setattr(silver_merge, "SENT_KEYS", 0)
+    path = os.path.join(scratch, "orders")
+    merge_silver(frames(spark, small), path)
+    newer = frames(spark, small | {"customers": [("c1", "u1", "01000", "City", "AA")], "payments": small["payments"][:1]})
+    assert merge_silver(newer, path) == 3
+    assert_current(spark, path, newer)
+    assert merge_silver(newer, path) == 0
