@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import partitions, written
-from orderlake.llm.textarrays import chunks, first_of_runs, flat_texts, mix, packed, unpacked, word_hashes
+from orderlake.llm.textarrays import buckets_of, chunks, first_of_runs, flat_texts, mix, word_hashes
 
 #: Weight of the single words' frequencies, as so many further occurrences of each context.
 SMOOTHING = 20.0
@@ -79,10 +79,33 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _COUNTS = "bucket int, keys binary, n binary, block long, model int"
 
 
+def _in_bytes(values: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte, all lowest bytes first, without the upper bytes that are 0 in all, compressed."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T
+    used = 1 + max(np.flatnonzero(planes.any(1)), default=0)
+    data = planes[:used].tobytes()
+    return bytes([used]) + len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[9:], int.from_bytes(data[1:9], "little"), codec="zstd"), np.uint8).reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : data[0]] = planes.T
+    return values.view(np.uint64).reshape(-1)
+
+
 def _packed_counts(data: np.ndarray, starts: np.ndarray, buckets: int, block: int | None, model: int | None) -> pa.RecordBatch:
+    """One row for each bucket that has n-grams: their hashes in order, as the steps between them, and their counts."""
     grams = _Grams(data, starts)
-    out = packed(grams.keys, {"keys": grams.keys, "n": grams.count.astype(np.int32)}, buckets)
-    return out.append_column("block", pa.array([block] * len(out), pa.int64())).append_column("model", pa.array([model] * len(out), pa.int32()))
+    bucket = buckets_of(grams.keys, buckets).astype(np.int32)
+    first = np.flatnonzero(first_of_runs(bucket))
+    parts = list(zip(first, np.append(first[1:], len(bucket)))) if len(bucket) else []
+    return pa.RecordBatch.from_pydict({
+        "bucket": pa.array([bucket[a] for a, _ in parts], pa.int32()),
+        "keys": pa.array([_in_bytes(np.diff(grams.keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+        "n": pa.array([_in_bytes(grams.count[a:b].astype(np.uint64)) for a, b in parts], pa.binary()),
+        "block": pa.array([block] * len(parts), pa.int64()), "model": pa.array([model] * len(parts), pa.int32()),
+    })
 
 
 def _counts_of_texts(buckets: int, model: int):
@@ -108,27 +131,17 @@ def _counts_of_blocks(buckets: int, model: int | None):
     return run
 
 
-def _in_bytes(count: np.ndarray) -> bytes:
-    """Pairs of counts byte by byte, all lowest bytes first, without the upper bytes that are 0 in all."""
-    planes = np.ascontiguousarray(count).view(np.uint8).reshape(-1, 8).T
-    used = 1 + max(np.flatnonzero(planes.any(1)), default=0)
-    return bytes([used]) + planes[:used].tobytes()
-
-
-def _from_bytes(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    count = np.zeros((planes.shape[1], 8), np.uint8)
-    count[:, : data[0]] = planes.T
-    return count.view(np.int64).reshape(-1, 2)
-
-
 def _sums(table: pa.Table) -> pa.Table:
     """For each block the counts of its n-grams in both corpora; and a row of totals."""
-    keys, n = unpacked(table["keys"], np.uint64), unpacked(table["n"], np.int32)
-    ends = np.cumsum([len(x.as_buffer()) // 8 for x in table["keys"]])
-    model = np.repeat(np.array([-1 if x is None else x for x in table["model"].to_pylist()]), np.diff(ends, prepend=0))
-    own, at = np.unique(keys, return_inverse=True)
-    count = np.stack([np.bincount(at, n * (model == m), len(own)) for m in (0, 1)], 1).astype(np.int64)
+    parts = [np.cumsum(_from_bytes(x.as_buffer().to_pybytes()), dtype=np.uint64) for x in table["keys"]]
+    ends = np.cumsum([len(x) for x in parts])
+    own, at = np.unique(np.concatenate(parts), return_inverse=True)
+    del parts
+    at = at.astype(np.int32)
+    count = np.zeros((len(own), 2), np.int64)
+    for model, n, end, begin in zip(table["model"].to_pylist(), table["n"], ends, [0, *ends[:-1]]):
+        if model is not None:
+            count[at[begin:end], model] += _from_bytes(n.as_buffer().to_pybytes()).view(np.int64)  # n-grams of a row are distinct
     words = count[(own & _ODD) == 1]
     rows = [(None, None, [*words.sum(0).tolist(), len(words)])]
     for block, end, begin in zip(table["block"].to_pylist(), ends, [0, *ends[:-1]]):
@@ -149,7 +162,7 @@ def _scores(totals: np.ndarray, distinct: int):
                 documents = _restored(batch["documents"][i])
                 grams = _Grams(*flat_texts(documents["text"]))
                 parts = sorted(batch["sums"][i].as_py() or [], key=lambda x: x["bucket"])
-                count = np.concatenate([np.zeros((0, 2), np.int64), *(_from_bytes(x["counts"]) for x in parts)])
+                count = np.concatenate([np.zeros((0, 2), np.int64), *(_from_bytes(x["counts"]).view(np.int64).reshape(-1, 2) for x in parts)])
                 single = (count[grams.word] + 0.5) / (totals + 0.5 * distinct)
                 chance = (count[grams.pair] + SMOOTHING * single) / (count[grams.before] + SMOOTHING)
                 loss = np.log(chance[:, 0]) - np.log(chance[:, 1])

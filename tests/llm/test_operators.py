@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from orderlake.llm import (
     cross_entropy, histogram_shards, poisson_mix, quality_fm, quality_outliers, run_length_dedup, secret_forest, shingle_join, site_spread, spaced_seeds,
 )
 from orderlake.llm.tables import components
+from orderlake.llm.textarrays import flat_texts
 from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -344,3 +346,14 @@ def test_stages_decide_row_by_row_without_unique_ids(spark, corpus):
     single = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     got = sorted(((r.doc_id, r.text) for r in single.collect()), key=str)
     assert got == sorted([(None, good), (None, other), (None, bad), (4, corpus[2][1])], key=str)
+
+
+def test_ngram_hashes_are_sent_in_less_than_eight_bytes():
+    """Made-up text. What blocks of text send is most of what the operator shuffles."""
+    data, starts = flat_texts(pa.array([prose(np.random.default_rng(i), 2_000) for i in range(20)]))
+    sent = cross_entropy._packed_counts(data, starts, 3, 7, 0)
+    grams = cross_entropy._Grams(data, starts)
+    keys, n = ([cross_entropy._from_bytes(x) for x in sent[c].to_pylist()] for c in ("keys", "n"))
+    assert np.array_equal(np.concatenate([np.cumsum(x, dtype=np.uint64) for x in keys]), grams.keys)
+    assert np.array_equal(np.concatenate(n), grams.count)
+    assert sum(len(x) for c in ("keys", "n") for x in sent[c].to_pylist()) < 7.5 * len(grams.keys)
