@@ -65,9 +65,11 @@ CROWD = 32
 #: Leaders of a crowded shingle. A set that is similar to a good part of the others rarely misses all.
 LEADERS = 3
 #: Least number of groups of shingles in the summary of a set; larger sets have more.
-SUMMARY_BITS = 2048
+SUMMARY_BITS = 512
 #: Number of groups in the summaries that are compared while crowded shingles are joined.
 SHORT_BITS = 512
+#: Most entries of blocks that are sent to all tasks; beyond, the sets are shuffled to find their blocks.
+SENT_MEMBERS = 1_000_000
 #: Sets that one block of the search holds, about.
 BLOCK_SETS = 2_000
 
@@ -398,7 +400,7 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Similarity)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     first = F.min_by(F.struct("n_shingles", "bits"), "doc_id")
     holders = written(
-        sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), first.alias("x"))
+        picked(sets, wanted, "wanted-sets").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), first.alias("x"))
         .select("set_id", "doc_id", F.col("x.n_shingles").alias("n"), "x.bits"),
         "candidate-sets",
     )
@@ -422,7 +424,9 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Similarity)
         "block", F.explode(F.array(F.struct(F.col("a").alias("set_id"), F.lit(True).alias("asks")),
                                    F.struct(F.col("b").alias("set_id"), F.lit(False).alias("asks")))).alias("x")
     ).groupBy("block", "x.set_id").agg(F.max("x.asks").alias("asks"))
-    return members.join(tokens, "set_id").groupBy("block").applyInArrow(_links_of_block(like), "a long, b long")
+    members = written(members, "block-members")
+    members = F.broadcast(members) if members.count() <= SENT_MEMBERS else members
+    return tokens.join(members, "set_id").select("block", "set_id", "asks", "tokens").groupBy("block").applyInArrow(_links_of_block(like), "a long, b long")
 
 
 #: Columns of a short summary, 64 bits each.
@@ -456,7 +460,7 @@ def _left_apart(common: DataFrame, sets: DataFrame, found: DataFrame, like: Simi
     sizes = own.groupBy("token", "component").agg(F.count(F.lit(1)).alias("sets"))
     main = sizes.groupBy("token").agg(F.max_by("component", F.struct("sets", "component")).alias("main"), F.count(F.lit(1)).alias("components"))
     own = written(own.join(main.where("components > 1").drop("components"), "token"), "crowded-shingles")
-    one_of_each = sets.join(own.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(F.any_value("bits").alias("bits"))
+    one_of_each = picked(sets, own.select("set_id").distinct(), "crowded-sets").groupBy("set_id").agg(F.any_value("bits").alias("bits"))
     short = one_of_each.mapInArrow(_short_summaries, "set_id long, " + ", ".join(f"{c} long" for c in _SHORT))
     own = written(own.join(short, "set_id"), "crowded-shingles")
     left = own.where("component != main").select("token", *(F.col(c).alias(f"{c}_") for c in ("set_id", "n", "place", "component", *_SHORT)))

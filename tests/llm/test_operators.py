@@ -357,3 +357,17 @@ def test_ngram_hashes_are_sent_in_less_than_eight_bytes():
     assert np.array_equal(np.concatenate([np.cumsum(x, dtype=np.uint64) for x in keys]), grams.keys)
     assert np.array_equal(np.concatenate(n), grams.count)
     assert sum(len(x) for c in ("keys", "n") for x in sent[c].to_pylist()) < 7.5 * len(grams.keys)
+
+
+def test_summaries_grow_with_sets():
+    """Made-up shingles. A short text's summary is small, as it is shuffled with every candidate."""
+    token = np.random.default_rng(2).integers(0, 2**63, 1_200, dtype=np.uint64)
+    size = np.array([200, 1_000])
+    bits = shingle_join._fitting_summaries(token, np.repeat([0, 1], size), size)
+    assert [8 * len(x) for x in bits] == [512, 2048]
+
+
+def test_near_duplicate_groups_are_the_same_when_entries_are_shuffled(docs, monkeypatch):
+    few = sorted(map(tuple, shingle_join.near_duplicates(docs).collect()))
+    monkeypatch.setattr(shingle_join, "SENT_MEMBERS", 0)
+    assert sorted(map(tuple, shingle_join.near_duplicates(docs).collect())) == few
